@@ -128,6 +128,19 @@ WHERE {_VALID_INT_SQL.format(c='show_id', t='BIGINT')}
   AND {_VALID_INT_SQL.format(c='release_year', t='INTEGER')}
 """
 
+UPSERT_TITLE_DOCUMENTS_SQL = f"""
+WITH d AS (
+  SELECT CAST(trim(show_id, ' \t\n\r') AS BIGINT) AS show_id, type, title,
+    {_split_sql('director')}, {_split_sql('cast')}, {_split_sql('country')},
+    date_added, CAST(trim(release_year, ' \t\n\r') AS INTEGER) AS release_year, rating, duration,
+    {_split_sql('listed_in')}, description, exported_at
+  FROM raw_titles
+  WHERE {_VALID_INT_SQL.format(c='show_id', t='BIGINT')}
+    AND {_VALID_INT_SQL.format(c='release_year', t='INTEGER')}),
+m AS (SELECT show_id, max(exported_at) AS newest FROM d GROUP BY show_id)
+SELECT DISTINCT d.* FROM d JOIN m ON d.show_id = m.show_id AND d.exported_at = m.newest
+"""
+
 RAW_TITLES_QUARANTINE_SQL = f"""
 SELECT show_id, release_year, exported_at,
   CASE WHEN NOT coalesce({_VALID_INT_SQL.format(c='show_id', t='BIGINT')}, false) THEN 'bad_show_id'

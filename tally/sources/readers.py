@@ -36,6 +36,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
             .option("mode", "PERMISSIVE")
             .option("multiLine", str(multi_line).lower())
             .option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))

@@ -20,9 +20,9 @@ ATHLETE_EVENT_SCHEMA = T.StructType([
     T.StructField("Medal", S),
 ])
 
-#: Landed rows also carry their arrival time.
+#: Landed rows also carry their arrival time (a wall-clock time without zone).
 LANDED_ATHLETE_EVENT_SCHEMA = T.StructType(
-    ATHLETE_EVENT_SCHEMA.fields + [T.StructField("loaded_at", T.TimestampType())])
+    ATHLETE_EVENT_SCHEMA.fields + [T.StructField("loaded_at", T.TimestampNTZType())])
 
 NOC_SCHEMA = T.StructType([
     T.StructField("NOC", S), T.StructField("region", S), T.StructField("notes", S)])
@@ -47,3 +47,7 @@ TITLE_DOCUMENT_SCHEMA = T.StructType([
 ])
 
 TITLE_DOCUMENT_COLUMNS = [f.name for f in TITLE_DOCUMENT_SCHEMA.fields]
+
+#: Export rows also carry the time of their export.
+RAW_TITLE_EXPORT_SCHEMA = T.StructType(
+    RAW_TITLE_SCHEMA.fields + [T.StructField("exported_at", T.TimestampNTZType())])

@@ -32,6 +32,7 @@ def write_csv_quoted(df: DataFrame, path: str, header: bool = False,
      .option("emptyValue", '""')
      .option("nullValue", "")
      .option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
@@ -64,4 +65,5 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (df.write.mode(mode)
      .option("ignoreNullFields", "false")
      .option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .json(path))
