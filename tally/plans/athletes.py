@@ -616,14 +616,18 @@ FROM {DISTINCT_ROWS_SQL} GROUP BY ID HAVING count(DISTINCT Sport) >= 2
 
 # ------------------------------------------------------------ approximate summaries
 
-def approx_distinct_athletes_per_noc(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct athletes per committee (HyperLogLog++, one pass).
-
-    The default relative standard deviation of 1% keeps estimates well inside
-    a 5% error bound; sketches merge map-side, so a hot code costs nothing extra.
+def approx_distinct_athletes_per_noc(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct athletes per committee, one pass of mergeable sketches.
+
+    Uses the DataSketches HyperLogLog aggregate: small groups are held as an
+    exact list of hashes and large ones as ``2**lg_config_k`` registers, with
+    a relative standard error of about ``1.04 / sqrt(2**lg_config_k)`` (0.4% at
+    the default), far inside a 5% bound.  Sketches merge map-side, so a hot
+    code costs one small sketch per task rather than a shuffle of its rows.
     """
+    sketch = F.hll_sketch_agg("ID", lg_config_k)
     return (results(events).groupBy("NOC")
-            .agg(F.approx_count_distinct("ID", relative_sd).cast("double").alias("athletes_est")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("athletes_est")))
 
 
 def approx_age_quantiles_per_sport(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -18,6 +18,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 BYTE_ORDER_MARK = "﻿"
 
+#: Null marker for reading: an unquoted empty field is read as this text and
+#: then turned into null, while a quoted empty field ("") stays ''.
+UNQUOTED_EMPTY_AS_NULL = "\u0000"
+
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
                    multi_line: bool = False) -> DataFrame:
@@ -26,11 +30,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     Any header line is read as a data row (its numeric fields become null),
     quoted commas stay inside their field, doubled quotes are unescaped, and a
     number that does not parse becomes null while the rest of the row is kept.
-    Empty fields are null; the text ``NA`` stays text in string columns.
+    An unquoted empty field is null and a quoted empty field ``""`` is ``''``;
+    the text ``NA`` stays text in string columns.
     """
     return (spark.read
             .schema(schema)
             .option("header", "false")
+            .option("nullValue", UNQUOTED_EMPTY_AS_NULL)
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
