@@ -40,7 +40,7 @@ def medal_examples(events: DataFrame) -> DataFrame:
         F.coalesce(is_medal(), F.lit(False)).cast("double").alias("label"))
 
 
-def medal_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def medal_pipeline(reg_param: float = 0.01, max_iter: int = 25) -> Pipeline:
     """Imputation, one-hot encoding and logistic regression as one Pipeline."""
     imputed = [f"{c}_imputed" for c in NUMERIC_FEATURES]
     indexed = [f"{c}_index" for c in CATEGORICAL_FEATURES]

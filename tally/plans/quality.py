@@ -57,16 +57,16 @@ def valid_athlete_events(events: DataFrame, noc: DataFrame) -> DataFrame:
 
 
 def write_validated(events: DataFrame, noc: DataFrame, valid_path: str,
-                    quarantine_path: str) -> None:
+                    quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write passing rows and quarantined rows to two Parquet tables.
 
     The tagged rows are checkpointed once, so both outputs come from one
     evaluation of the checks and the lookup join.
     """
     checked = athlete_event_checks(events, noc).checkpoint()
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(valid_path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(valid_path)
     (checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode(mode).parquet(quarantine_path))
 
 
 ATHLETE_EVENT_QUARANTINE_SQL = """
@@ -104,7 +104,8 @@ GROUP BY NOC
 """
 
 
-def ingest_athlete_csv(spark: SparkSession, landing_path: str, table_path: str) -> DataFrame:
+def ingest_athlete_csv(spark: SparkSession, landing_path: str, table_path: str,
+                       mode: str = "errorifexists") -> DataFrame:
     """Ingest landed athlete CSV files into a Parquet table partitioned by Games.
 
     Files are read by position with the declared 16-column schema (quoted
@@ -112,7 +113,7 @@ def ingest_athlete_csv(spark: SparkSession, landing_path: str, table_path: str)
     lines are dropped, and nothing else changes.  Returns the written table.
     """
     rows = drop_header_rows(read_landed_athlete_csv(spark, landing_path), "ID")
-    rows.write.mode("overwrite").partitionBy("Games").parquet(table_path)
+    rows.write.mode(mode).partitionBy("Games").parquet(table_path)
     return read_ingested(spark, table_path)
 
 

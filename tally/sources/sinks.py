@@ -1,7 +1,7 @@
 """File writers: quoted CSV, unquoted delimited text, JSON Lines, CSV with header.
 
 Writers produce one part file per partition, so large results are written in
-parallel.  Pass ``single_file=True`` only for results of bounded size, such
+parallel.  They refuse to replace an existing path unless ``mode`` says so.  Pass ``single_file=True`` only for results of bounded size, such
 as a top-k report.
 """
 
@@ -18,7 +18,7 @@ def _maybe_single(df: DataFrame, single_file: bool) -> DataFrame:
 
 
 def write_csv_quoted(df: DataFrame, path: str, header: bool = False,
-                     mode: str = "overwrite", single_file: bool = False) -> None:
+                     mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write CSV part files, quoting fields that hold the delimiter or a quote.
 
     Embedded quotes are doubled, ``''`` is written as an empty quoted field
@@ -38,7 +38,7 @@ def write_csv_quoted(df: DataFrame, path: str, header: bool = False,
      .csv(path))
 
 
-def write_csv_with_header(df: DataFrame, path: str, mode: str = "overwrite",
+def write_csv_with_header(df: DataFrame, path: str, mode: str = "errorifexists",
                           single_file: bool = False) -> None:
     """Export a result as CSV with a header line."""
     write_csv_quoted(df, path, header=True, mode=mode, single_file=single_file)
@@ -55,12 +55,12 @@ def delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
 
 
 def write_delimited_text(df: DataFrame, path: str, sep: str = ",",
-                         mode: str = "overwrite", single_file: bool = False) -> None:
+                         mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write delimiter-joined lines with no quoting, keeping the row order of ``df``."""
     _maybe_single(delimited_lines(df, sep), single_file).write.mode(mode).text(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write documents as JSON Lines, keeping arrays, nulls, ``''`` and non-ASCII text."""
     (df.write.mode(mode)
      .option("ignoreNullFields", "false")

@@ -1,27 +1,39 @@
-"""Idempotent per-batch writes for ``foreachBatch`` sinks.
-
-Each micro-batch writes its rows under its own ``batch_id`` partition with
-dynamic partition overwrite.  A batch that is replayed after a failure
-replaces only its own earlier, possibly partial, output, so the table ends
-up with each batch exactly once.  Readers fold the log into the current
-state (the newest row per key).
+"""Idempotent per-batch writes for ``foreachBatch`` sinks, without deleting anything.
+
+Each micro-batch writes its rows to a new folder
+``batch_id=<n>/attempt=<unique>``.  Spark's commit protocol only makes a
+folder's files visible when the write job commits, so a failed attempt leaves
+nothing behind that readers see.  A batch replayed after a failure writes a
+second attempt with the same rows (the offsets of a batch are fixed before it
+runs); readers keep one committed attempt per batch, so every batch counts
+exactly once.  The current state is the newest row per key over the log.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.joins import lookup_join
+
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows under ``batch_id=<batch_id>``."""
-    (df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN)
-     .parquet(path))
+    """Write one micro-batch's rows to a new attempt folder of ``batch_id``."""
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(
+        f"{path}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}")
+
+
+def read_log(spark, path: str) -> DataFrame:
+    """All rows of a batch log, one committed attempt per batch, with ``batch_id``."""
+    log = spark.read.option("basePath", path).parquet(path)
+    chosen = log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return lookup_join(log, chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 def latest_by_batch(log: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ in all 15 result columns to one seen before (a duplicate or a re-send with a
 later ``loaded_at``) is dropped by streaming de-duplication, whose state
 lives in the state store and is checkpointed with the query.  No watermark
 is set, so late rows are never discarded.  The running aggregate emits
-changed (Games, NOC) rows in update mode; each batch is written to its own
-partition of a change log, and the table is the newest row per key.
+changed (Games, NOC) rows in update mode; each batch is appended to a change
+log, and the table is the newest row per key.
 
 The de-duplication state holds one entry per distinct result row, which is
 the price of counting re-sent rows once without a bound on how late they
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.functions.medals import medal_counts
 from tally.operators.cleaning import drop_header_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, LANDED_ATHLETE_EVENT_SCHEMA
-from tally.streaming.changelog import latest_by_batch, write_batch
+from tally.streaming.changelog import latest_by_batch, read_log, write_batch
 
 TABLE_KEYS = ["Games", "NOC"]
 
@@ -65,5 +65,5 @@ def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path:
 
 def read_medal_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current medal table: the newest counts of every (Games, NOC)."""
-    return latest_by_batch(spark.read.parquet(table_path), TABLE_KEYS).select(
+    return latest_by_batch(read_log(spark, table_path), TABLE_KEYS).select(
         "Games", "NOC", "golds", "silvers", "bronzes", "total")

@@ -4,7 +4,8 @@ Each micro-batch is split in one pass into rows that convert and rows whose
 ``show_id`` or ``release_year`` is not an integer.  The rejects go to a
 quarantine log; the converted rows are reduced to the newest version per
 ``show_id`` within the batch and appended to a document log.  Both logs are
-written per batch id, so a replayed batch replaces its own output.  The
+written per batch id, and readers take one committed attempt per batch, so a
+replayed batch counts once.  The
 document table is the newest version per ``show_id`` over the whole log,
 which equals a batch upsert of all exports for any batching or restart.
 """
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.catalogue import latest_per_show_id, raw_titles_quarantine, titles_to_documents
 from tally.sources.schemas import RAW_TITLE_EXPORT_SCHEMA, TITLE_DOCUMENT_COLUMNS
-from tally.streaming.changelog import BATCH_COLUMN, latest_by_batch, write_batch
+from tally.streaming.changelog import BATCH_COLUMN, latest_by_batch, read_log, write_batch
 
 
 def export_stream(spark: SparkSession, landing_path: str, fmt: str = "parquet",
@@ -55,11 +56,11 @@ def start_title_documents_stream(exports: DataFrame, table_path: str, quarantine
 
 def read_title_documents(spark: SparkSession, table_path: str) -> DataFrame:
     """The current documents: the version with the latest ``exported_at`` per show_id."""
-    log = spark.read.parquet(table_path)
+    log = read_log(spark, table_path)
     return latest_by_batch(log, ["show_id"], order=["exported_at"]).select(
         *TITLE_DOCUMENT_COLUMNS, "exported_at")
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Every rejected export row with its reason."""
-    return spark.read.parquet(quarantine_path).drop(BATCH_COLUMN)
+    return read_log(spark, quarantine_path).drop(BATCH_COLUMN)
