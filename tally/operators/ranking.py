@@ -54,3 +54,29 @@ def dense_rank_top_values(df: DataFrame, score: str, n: int, rank_name: str = "r
            .orderBy(F.col(score).desc()).limit(n))
     ranked = top.withColumn(rank_name, F.dense_rank().over(Window.orderBy(F.col(score).desc())))
     return df.join(F.broadcast(ranked), on=score, how="inner")
+
+
+def dense_rank_all(df: DataFrame, score: str, descending: bool = True,
+                   rank_name: str = "rank") -> DataFrame:
+    """Dense rank of every row of ``df`` by ``score``, without a single-partition window.
+
+    The distinct scores are range-partitioned and sorted by ``orderBy``; each
+    partition numbers its values in order, and the partition sizes (one row per
+    partition) give each partition its offset.  The numbered values are
+    checkpointed so both uses see the same partitioning, then joined back on
+    the score.  Rows with a null score get a null rank.  Needs the session's
+    checkpoint folder.
+    """
+    order = F.col(score).desc() if descending else F.col(score).asc()
+    numbered = (df.select(score).where(F.col(score).isNotNull()).distinct().orderBy(order)
+                .select(score, F.spark_partition_id().alias("__part"),
+                        F.monotonically_increasing_id().alias("__id"))
+                .checkpoint())
+    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"),
+                                          F.min("__id").alias("__first"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    ranks = (numbered.join(F.broadcast(offsets), "__part")
+             .select(score, (F.col("__offset") + F.col("__id") - F.col("__first") + 1)
+                     .cast("int").alias(rank_name)))
+    return df.join(ranks, score, "left")

@@ -24,18 +24,19 @@ UNQUOTED_EMPTY_AS_NULL = "\u0000"
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   multi_line: bool = False) -> DataFrame:
+                   multi_line: bool = False, header: bool = False) -> DataFrame:
     """Read headerless-by-contract CSV by position into ``schema``.
 
     Any header line is read as a data row (its numeric fields become null),
     quoted commas stay inside their field, doubled quotes are unescaped, and a
     number that does not parse becomes null while the rest of the row is kept.
     An unquoted empty field is null and a quoted empty field ``""`` is ``''``;
-    the text ``NA`` stays text in string columns.
+    the text ``NA`` stays text in string columns.  With ``header=True`` the
+    first line of each file is skipped.
     """
     return (spark.read
             .schema(schema)
-            .option("header", "false")
+            .option("header", str(header).lower())
             .option("nullValue", UNQUOTED_EMPTY_AS_NULL)
             .option("quote", '"')
             .option("escape", '"')

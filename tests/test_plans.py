@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import pytest
 
-from tally.plans import athletes, catalogue, quality
+from tally.plans import athletes, building_blocks, catalogue, quality
 from tests.conftest import as_bag
 
 
+#: Jobs that checkpoint while they are built; their plans are checked in their own tests.
+CHECKPOINTING = {"cast_collaboration_components_job", "dense_rank_global_job"}
+
+
 def _jobs():
     out = []
-    for module in (athletes, catalogue, quality):
+    for module in (athletes, catalogue, quality, building_blocks):
         for name in sorted(dir(module)):
-            if name.endswith("_job") and name != "cast_collaboration_components_job":
+            if name.endswith("_job") and name not in CHECKPOINTING:
                 out.append(pytest.param(getattr(module, name), id=name[:-4]))
     return out
 
