@@ -414,8 +414,8 @@ GROUP BY release_year, type
 
 def cast_size_distribution(docs: DataFrame) -> DataFrame:
     """Titles by cast list length; a null list is a group of its own."""
-    return (distinct_titles(docs, "cast").groupBy(list_size_or_null("cast").alias("cast_size"))
-            .agg(F.count(F.lit(1)).alias("titles")))
+    sizes = docs.select("show_id", list_size_or_null("cast").alias("cast_size")).distinct()
+    return sizes.groupBy("cast_size").agg(F.count(F.lit(1)).alias("titles"))
 
 
 CAST_SIZE_DISTRIBUTION_SQL = """
@@ -426,9 +426,9 @@ FROM title_docs GROUP BY 1
 
 def release_to_added_gap(docs: DataFrame) -> DataFrame:
     """Years from release to addition per type, over titles having both years."""
-    titles = distinct_titles(docs, "type", "date_added", "release_year")
     gap = last_four_digit_year("date_added") - F.col("release_year")
-    return (titles.select("type", gap.alias("gap")).where(F.col("gap").isNotNull())
+    titles = docs.select("show_id", "type", gap.alias("gap")).where(F.col("gap").isNotNull()).distinct()
+    return (titles
             .groupBy("type").agg(F.count(F.lit(1)).alias("titles"), F.avg("gap").alias("avg_gap"),
                                  F.min("gap").alias("min_gap"), F.max("gap").alias("max_gap")))
 
@@ -534,19 +534,29 @@ GENRE_PAIRS_SQL = _pairs_sql("listed_in", "genre_a", "genre_b")
 # ------------------------------------------------------------ quality and search
 
 def list_field_anomalies(docs: DataFrame) -> DataFrame:
-    """Per list field: titles whose list is null, empty, repeats, untrimmed or blank."""
-    titles = distinct_titles(docs, *LIST_FIELDS)
-    stacked = titles.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f"`{f}`").alias("items")) for f in LIST_FIELDS
-    ])).alias("s")).select("s.field", "s.items")
-    items = F.col("items")
-    untrimmed = F.exists(items, lambda x: x.rlike(r"\A\s|\s\z"))
-    return stacked.groupBy("field").agg(
-        F.count_if(items.isNull()).alias("null_lists"),
-        F.count_if(F.size(items) == 0).alias("empty_lists"),
-        F.count_if(F.size(F.array_distinct(items)) < F.size(items)).alias("repeated"),
-        F.count_if(F.coalesce(untrimmed, F.lit(False))).alias("untrimmed"),
-        F.count_if(F.coalesce(F.array_contains(items, ""), F.lit(False))).alias("blank"))
+    """Per list field: titles whose list is null, empty, repeats, untrimmed or blank.
+
+    The five tests are evaluated per document and list in one narrow stage;
+    only the resulting flags (not the lists) are de-duplicated per title and
+    shuffled.
+    """
+    flags = []
+    for f in LIST_FIELDS:
+        items = F.col(f"`{f}`")
+        untrimmed = F.exists(items, lambda x: x.rlike(r"\A\s|\s\z"))
+        flags.append(F.struct(
+            F.lit(f).alias("field"),
+            items.isNull().alias("is_null"),
+            F.coalesce(F.size(items) == 0, F.lit(False)).alias("is_empty"),
+            F.coalesce(F.size(F.array_distinct(items)) < F.size(items), F.lit(False)).alias("repeats"),
+            F.coalesce(untrimmed, F.lit(False)).alias("untrimmed"),
+            F.coalesce(F.array_contains(items, ""), F.lit(False)).alias("blank")))
+    per_title = (docs.select("show_id", F.explode(F.array(*flags)).alias("s"))
+                 .select("show_id", "s.*").distinct())
+    return per_title.groupBy("field").agg(
+        F.count_if("is_null").alias("null_lists"), F.count_if("is_empty").alias("empty_lists"),
+        F.count_if("repeats").alias("repeated"), F.count_if("untrimmed").alias("untrimmed"),
+        F.count_if("blank").alias("blank"))
 
 
 def _anomaly_sql(field: str) -> str:
@@ -566,10 +576,13 @@ LIST_FIELD_ANOMALIES_SQL = (
 
 
 def titles_by_word(docs: DataFrame, word: str = "harbor") -> DataFrame:
-    """Titles whose title or description holds ``word`` as a whole word, case ignored."""
-    titles = distinct_titles(docs, "type", "title", "description")
+    """Titles whose title or description holds ``word`` as a whole word, case ignored.
+
+    Documents are filtered first and only the matching (show_id, type, title)
+    rows are de-duplicated, so descriptions never travel through a shuffle.
+    """
     hit = contains_word("title", word) | contains_word("description", word)
-    return titles.where(hit).select("show_id", "type", "title")
+    return docs.where(hit).select("show_id", "type", "title").distinct()
 
 
 TITLES_BY_WORD_SQL = """
