@@ -614,6 +614,66 @@ FROM {DISTINCT_ROWS_SQL} GROUP BY ID HAVING count(DISTINCT Sport) >= 2
 """
 
 
+# ------------------------------------------------------------ further reports
+
+def team_event_medals(events: DataFrame) -> DataFrame:
+    """Medal table counting a team medal once: per (Games, NOC), distinct medalled events.
+
+    A medal is one distinct (Games, Event, NOC, Medal) with a medal, so the
+    members of a team sharing a medal count once together.
+    """
+    medals = (results(events).where(is_medal())
+              .select("Games", "Event", "NOC", "Medal").distinct())
+    return medals.groupBy("Games", "NOC").agg(*medal_counts())
+
+
+TEAM_EVENT_MEDALS_SQL = f"""
+SELECT Games, NOC, count(*) FILTER (WHERE Medal = 'Gold') AS golds,
+  count(*) FILTER (WHERE Medal = 'Silver') AS silvers,
+  count(*) FILTER (WHERE Medal = 'Bronze') AS bronzes, count(*) AS total
+FROM (SELECT DISTINCT Games, Event, NOC, Medal FROM athlete_events {_NO_HEADER} AND {_MEDAL})
+GROUP BY Games, NOC
+"""
+
+
+def medal_table_per_region_games(events: DataFrame, noc: DataFrame) -> DataFrame:
+    """Medal rows per region and Games, committees merged through the lookup."""
+    rows = lookup_join(distinct_results(events).select("Games", "NOC", "Medal"),
+                       noc.select("NOC", "region"), "NOC")
+    return rows.groupBy("Games", "region").agg(F.count_distinct("NOC").alias("committees"),
+                                               *medal_counts())
+
+
+MEDAL_TABLE_PER_REGION_GAMES_SQL = f"""
+SELECT e.Games, r.region, count(DISTINCT e.NOC) AS committees,
+  count(*) FILTER (WHERE Medal = 'Gold') AS golds,
+  count(*) FILTER (WHERE Medal = 'Silver') AS silvers,
+  count(*) FILTER (WHERE Medal = 'Bronze') AS bronzes,
+  count(*) FILTER (WHERE {_MEDAL}) AS total
+FROM {DISTINCT_ROWS_SQL} e JOIN noc_regions r ON e.NOC = r.NOC GROUP BY e.Games, r.region
+"""
+
+
+def athlete_name_variants(events: DataFrame) -> DataFrame:
+    """Athlete IDs recorded under more than one name or sex, with the variants.
+
+    Variants are first reduced to distinct (ID, Name, Sex), so the lists
+    collected per ID hold distinct texts only.
+    """
+    variants = results(events).select("ID", "Name", "Sex").distinct()
+    per_id = variants.groupBy("ID").agg(
+        F.array_sort(F.collect_set("Name")).alias("names"),
+        F.array_sort(F.collect_set("Sex")).alias("sexes"))
+    return per_id.where((F.size("names") > 1) | (F.size("sexes") > 1))
+
+
+ATHLETE_NAME_VARIANTS_SQL = f"""
+SELECT ID, list_sort(list_distinct(list(Name))) AS names, list_sort(list_distinct(list(Sex))) AS sexes
+FROM athlete_events {_NO_HEADER} GROUP BY ID
+HAVING count(DISTINCT Name) > 1 OR count(DISTINCT Sex) > 1
+"""
+
+
 # ------------------------------------------------------------ approximate summaries
 
 def approx_distinct_athletes_per_noc(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
@@ -762,6 +822,18 @@ def multi_sport_athletes_job(spark, data_dir):
     return multi_sport_athletes(_events(spark, data_dir))
 
 
+def team_event_medals_job(spark, data_dir):
+    return team_event_medals(_events(spark, data_dir))
+
+
+def medal_table_per_region_games_job(spark, data_dir):
+    return medal_table_per_region_games(_events(spark, data_dir), _noc(spark, data_dir))
+
+
+def athlete_name_variants_job(spark, data_dir):
+    return athlete_name_variants(_events(spark, data_dir))
+
+
 def approx_distinct_athletes_per_noc_job(spark, data_dir):
     return approx_distinct_athletes_per_noc(_events(spark, data_dir))
 

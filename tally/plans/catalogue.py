@@ -499,6 +499,63 @@ SELECT country, count(*) AS titles, avg(minutes) AS avg_minutes FROM p GROUP BY
 """
 
 
+#: Month names as they start date_added, in calendar order.
+MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
+               "September", "October", "November", "December"]
+
+
+def titles_added_per_month(docs: DataFrame) -> DataFrame:
+    """Distinct titles added per year and calendar month of date_added.
+
+    The month is the month name that starts the trimmed text; titles with no
+    recognised month or no year are left out.
+    """
+    month_names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    first_word = F.regexp_extract(F.trim(F.col("date_added")), r"^([A-Za-z]+)", 1)
+    month = F.array_position(month_names, first_word).cast("int")
+    titles = docs.select("show_id", last_four_digit_year("date_added").alias("year_added"),
+                         month.alias("month_added"))
+    titles = titles.where(F.col("year_added").isNotNull() & (F.col("month_added") > 0)).distinct()
+    return titles.groupBy("year_added", "month_added").agg(F.count(F.lit(1)).alias("titles"))
+
+
+TITLES_ADDED_PER_MONTH_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT show_id, {_ADDED_YEAR_SQL} AS year_added,
+    CAST(list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August',
+      'September', 'October', 'November', 'December'],
+      regexp_extract(trim(date_added), '^([A-Za-z]+)', 1)) AS INTEGER) AS month_added
+  FROM title_docs)
+SELECT year_added, month_added, count(*) AS titles FROM t
+WHERE year_added IS NOT NULL AND month_added > 0 GROUP BY year_added, month_added
+"""
+
+
+def director_genre_profile(docs: DataFrame) -> DataFrame:
+    """Each director's titles, most frequent genre (ties to the first) and its share."""
+    titles = distinct_titles(docs, "director", "listed_in")
+    per_director = titles.select("show_id", F.explode(F.array_distinct("director")).alias("director"),
+                                 "listed_in")
+    totals = per_director.groupBy("director").agg(F.count(F.lit(1)).alias("titles"))
+    genres = (per_director.select("director", F.explode(F.array_distinct("listed_in")).alias("genre"))
+              .groupBy("director", "genre").agg(F.count(F.lit(1)).alias("genre_titles")))
+    best = arg_max_per_group(genres, ["director"], "genre", "genre_titles")
+    return (join_null_safe(totals, best, ["director"])
+            .withColumn("share", F.col("genre_titles") / F.col("titles"))
+            .select("director", "titles", "genre", "genre_titles", "share"))
+
+
+DIRECTOR_GENRE_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT show_id, unnest(director) AS director, listed_in FROM title_docs),
+t AS (SELECT director, count(*) AS titles FROM d GROUP BY director),
+g AS (SELECT director, genre, count(*) AS n FROM (
+        SELECT DISTINCT show_id, director, unnest(listed_in) AS genre FROM d) GROUP BY director, genre),
+b AS (SELECT director, arg_min(genre, (-n, genre)) AS genre, max(n) AS genre_titles FROM g GROUP BY director)
+SELECT t.director, t.titles, b.genre, b.genre_titles, CAST(b.genre_titles AS DOUBLE) / t.titles AS share
+FROM t JOIN b ON t.director IS NOT DISTINCT FROM b.director
+"""
+
+
 # ------------------------------------------------------------------------ pairs
 
 def _pair_counts(docs: DataFrame, field: str, first: str, second: str) -> DataFrame:
@@ -732,6 +789,14 @@ def list_field_anomalies_job(spark, data_dir):
     return list_field_anomalies(_docs(spark, data_dir))
 
 
+def titles_added_per_month_job(spark, data_dir):
+    return titles_added_per_month(_docs(spark, data_dir))
+
+
+def director_genre_profile_job(spark, data_dir):
+    return director_genre_profile(_docs(spark, data_dir))
+
+
 def cast_collaboration_components_job(spark, data_dir):
     return cast_collaboration_components(_docs(spark, data_dir))
 
