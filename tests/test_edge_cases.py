@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.functions.lists import split_list_field, unordered_pairs
 from tally.functions.text import (blank_on_full_match, contains_word, cut_before_hyphen,
                                   integer_text_or_null, last_four_digit_year)
-from tally.operators.ranking import top_n_with_ties
+from tally.operators.ranking import dense_rank_all, top_n_with_ties
 from tally.plans import athletes, catalogue
 from tally.sources.schemas import LANDED_ATHLETE_EVENT_SCHEMA, RAW_TITLE_EXPORT_SCHEMA, TITLE_DOCUMENT_SCHEMA
 
@@ -255,3 +255,22 @@ def test_list_field_anomalies(spark):
     out = {r.field: tuple(r)[1:] for r in catalogue.list_field_anomalies(docs_df(spark, rows)).collect()}
     assert out == {"director": (1, 0, 0, 0, 0), "cast": (0, 0, 1, 1, 0),
                    "country": (0, 0, 0, 0, 1), "listed_in": (0, 1, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_dense_rank_all_matches_a_window(spark, partitions):
+    import random
+    rng = random.Random(partitions)
+    rows = [(i, rng.choice([None, 1, 2, 2, 5, 7, 7, 7, 9])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(partitions)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = {r.k: r["rank"] for r in dense_rank_all(df, "v").collect()}
+        asc = {r.k: r["rank"] for r in dense_rank_all(df, "v", descending=False).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    values = sorted({v for _, v in rows if v is not None})
+    want_desc = {k: (None if v is None else len(values) - values.index(v)) for k, v in rows}
+    want_asc = {k: (None if v is None else values.index(v) + 1) for k, v in rows}
+    assert got == want_desc and asc == want_asc
