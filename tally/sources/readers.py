@@ -25,7 +25,7 @@ UNQUOTED_EMPTY_AS_NULL = "\u0000"
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
                    multi_line: bool = False, header: bool = False) -> DataFrame:
-    """Read headerless-by-contract CSV by position into ``schema``.
+    """Read CSV by position into ``schema``, every line a data row.
 
     Any header line is read as a data row (its numeric fields become null),
     quoted commas stay inside their field, doubled quotes are unescaped, and a
