@@ -269,11 +269,17 @@ FROM {DISTINCT_ROWS_SQL} GROUP BY ID
 
 
 def first_games_per_noc(events: DataFrame) -> DataFrame:
-    """Each committee's first Games year and text, and how many Games it attended."""
-    rows = results(events).where(F.col("Year").isNotNull())
+    """Each committee's first Games year and text, and how many Games it attended.
+
+    Rows are first reduced to one per (NOC, Games) with a hash aggregate, so
+    the struct minimum that picks the first Games (ties to the text first in
+    code-point order) sorts only those few rows, not the raw rows.
+    """
+    per_games = (results(events).where(F.col("Year").isNotNull())
+                 .groupBy("NOC", "Games").agg(F.min("Year").alias("Year")))
     first = F.min(F.struct("Year", "Games"))
-    return (rows.groupBy("NOC")
-            .agg(first.alias("__first"), F.count_distinct("Games").alias("games"))
+    return (per_games.groupBy("NOC")
+            .agg(first.alias("__first"), F.count("Games").alias("games"))
             .select("NOC", F.col("__first.Year").alias("first_year"),
                     F.col("__first.Games").alias("first_games"), "games"))
 
@@ -407,12 +413,16 @@ FROM {DISTINCT_ROWS_SQL} GROUP BY Games, Event
 def top_gold_athletes(events: DataFrame, n: int = 10) -> DataFrame:
     """Athletes whose gold count is among the ``n`` largest distinct gold counts.
 
-    Ties share a dense rank, so more than ``n`` rows may appear.  The ``n``
+    Ties share a dense rank, so more than ``n`` rows may appear.  Counts are
+    summed per (ID, Name) with a hash aggregate first, so choosing the name
+    first in code-point order touches one row per name variant; the ``n``
     best values are found with a distributed top-k and broadcast back.
     """
-    per_id = (distinct_results(events).groupBy("ID").agg(
-        F.min("Name").alias("Name"), F.count_if(F.col("Medal") == GOLD).alias("golds"),
-        F.count_if(is_medal()).alias("medals")).where(F.col("golds") > 0))
+    per_name = (distinct_results(events).groupBy("ID", "Name").agg(
+        F.count_if(F.col("Medal") == GOLD).alias("golds"), F.count_if(is_medal()).alias("medals")))
+    per_id = (per_name.groupBy("ID").agg(
+        F.min("Name").alias("Name"), F.sum("golds").alias("golds"), F.sum("medals").alias("medals"))
+        .where(F.col("golds") > 0))
     return dense_rank_top_values(per_id, "golds", n).select("rank", "ID", "Name", "golds", "medals")
 
 
@@ -584,7 +594,8 @@ FROM d GROUP BY Sport, Sex
 def youngest_medallist_per_sport(events: DataFrame) -> DataFrame:
     """Per sport, every athlete with a medal row at the sport's lowest medal age."""
     medal_rows = results(events).where(is_medal() & F.col("Age").isNotNull())
-    per_athlete = medal_rows.groupBy("Sport", "Age", "ID").agg(F.min("Name").alias("Name"))
+    names = medal_rows.select("Sport", "Age", "ID", "Name").distinct()
+    per_athlete = names.groupBy("Sport", "Age", "ID").agg(F.min("Name").alias("Name"))
     youngest = medal_rows.groupBy("Sport").agg(F.min("Age").alias("Age"))
     return (join_null_safe(per_athlete, youngest, ["Sport", "Age"])
             .select("Sport", "ID", "Name", "Age"))
