@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.athletes import clean_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, ATHLETE_EVENT_SCHEMA
+from tally.streaming import settings
 
 
 def cleaned_new_rows(rows: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def cleaned_new_rows(rows: DataFrame) -> DataFrame:
 
 def start_incremental_athlete_load(rows: DataFrame, table_path: str, checkpoint_path: str,
                                    available_now: bool = True,
-                                   processing_time: str | None = None) -> StreamingQuery:
+                                   processing_time: str | None = None,
+                                   state_partitions: int | None = None) -> StreamingQuery:
     """Start appending newly landed, cleaned, unseen rows to ``table_path``."""
     writer = (cleaned_new_rows(rows).writeStream
               .format("parquet")
@@ -37,7 +39,8 @@ def start_incremental_athlete_load(rows: DataFrame, table_path: str, checkpoint_
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with settings.state_partitions(rows.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_cleaned_table(spark: SparkSession, table_path: str) -> DataFrame:

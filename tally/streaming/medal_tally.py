@@ -23,6 +23,7 @@ from tally.functions.medals import medal_counts
 from tally.operators.cleaning import drop_header_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, LANDED_ATHLETE_EVENT_SCHEMA
 from tally.streaming.changelog import latest_by_batch, read_log, write_batch
+from tally.streaming import settings
 
 TABLE_KEYS = ["Games", "NOC"]
 
@@ -44,7 +45,8 @@ def medal_tally_updates(rows: DataFrame) -> DataFrame:
 
 def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path: str,
                              available_now: bool = True,
-                             processing_time: str | None = None) -> StreamingQuery:
+                             processing_time: str | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Start maintaining the medal table at ``table_path``.
 
     ``available_now`` processes everything that has landed and stops;
@@ -60,7 +62,8 @@ def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with settings.state_partitions(rows.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_medal_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.plans.catalogue import latest_per_show_id, raw_titles_quarantine, titles_to_documents
 from tally.sources.schemas import RAW_TITLE_EXPORT_SCHEMA, TITLE_DOCUMENT_COLUMNS
 from tally.streaming.changelog import BATCH_COLUMN, latest_by_batch, read_log, write_batch
+from tally.streaming import settings
 
 
 def export_stream(spark: SparkSession, landing_path: str, fmt: str = "parquet",
@@ -41,7 +42,8 @@ def _process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_
 
 def start_title_documents_stream(exports: DataFrame, table_path: str, quarantine_path: str,
                                  checkpoint_path: str, available_now: bool = True,
-                                 processing_time: str | None = None) -> StreamingQuery:
+                                 processing_time: str | None = None,
+                                 state_partitions: int | None = None) -> StreamingQuery:
     """Start converting and upserting exports into the document log at ``table_path``."""
     writer = (exports.writeStream
               .option("checkpointLocation", checkpoint_path)
@@ -51,7 +53,8 @@ def start_title_documents_stream(exports: DataFrame, table_path: str, quarantine
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with settings.state_partitions(exports.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_title_documents(spark: SparkSession, table_path: str) -> DataFrame:
