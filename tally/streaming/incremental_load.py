@@ -2,10 +2,12 @@
 
 Each arriving batch is cleaned as the batch cleaning job does (header lines
 dropped, malformed names blanked, nulls filled) and a cleaned row is appended
-only if an equal one was never loaded before.  "Never loaded before" is
-streaming de-duplication over the 15 columns, kept in the state store; the
-Parquet file sink records every committed batch in its own log, so a restart
-after a failure neither loses nor repeats a batch.  After all rows have
+only if an equal one was never loaded before.  "Never loaded before" comes
+from a streaming aggregate keyed by the cleaned row that records when each
+row was first seen (``first_seen``); it is combined in each task before its
+state shuffle.  Each micro-batch appends its first-seen rows to a batch log
+that never deletes, and readers take one committed attempt per batch, so a
+restart after a failure neither loses nor repeats rows.  After all rows have
 arrived the table equals the batch cleaning job over the whole input, for any
 batching and any number of restarts.
 """
@@ -17,12 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.athletes import clean_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, ATHLETE_EVENT_SCHEMA
+from tally.streaming.changelog import read_log, write_batch
+from tally.streaming.first_seen import first_sightings, row_sightings
 from tally.streaming import settings
 
 
-def cleaned_new_rows(rows: DataFrame) -> DataFrame:
-    """Streaming cleaned rows, each distinct cleaned row emitted once."""
-    return clean_rows(rows).dropDuplicates(ATHLETE_COLUMNS)
+def cleaned_row_sightings(rows: DataFrame) -> DataFrame:
+    """Streaming aggregate over distinct cleaned rows."""
+    return row_sightings(clean_rows(rows), ATHLETE_COLUMNS)
 
 
 def start_incremental_athlete_load(rows: DataFrame, table_path: str, checkpoint_path: str,
@@ -30,11 +34,13 @@ def start_incremental_athlete_load(rows: DataFrame, table_path: str, checkpoint_
                                    processing_time: str | None = None,
                                    state_partitions: int | None = None) -> StreamingQuery:
     """Start appending newly landed, cleaned, unseen rows to ``table_path``."""
-    writer = (cleaned_new_rows(rows).writeStream
-              .format("parquet")
-              .outputMode("append")
-              .option("path", table_path)
-              .option("checkpointLocation", checkpoint_path))
+    def append_batch(updates: DataFrame, batch_id: int) -> None:
+        write_batch(first_sightings(updates), batch_id, table_path)
+
+    writer = (cleaned_row_sightings(rows).writeStream
+              .outputMode("update")
+              .option("checkpointLocation", checkpoint_path)
+              .foreachBatch(append_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -44,5 +50,5 @@ def start_incremental_athlete_load(rows: DataFrame, table_path: str, checkpoint_
 
 
 def read_cleaned_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The cleaned results table, as committed by the file sink."""
-    return spark.read.schema(ATHLETE_EVENT_SCHEMA).parquet(table_path)
+    """The cleaned results table: every committed batch's new rows."""
+    return read_log(spark, table_path).select(*ATHLETE_EVENT_SCHEMA.fieldNames())

@@ -1,28 +1,31 @@
 """Per-committee, per-Games medal table maintained as result rows arrive.
 
 Rows are read as a stream.  Copied header lines are dropped, and a row equal
-in all 15 result columns to one seen before (a duplicate or a re-send with a
-later ``loaded_at``) is dropped by streaming de-duplication, whose state
-lives in the state store and is checkpointed with the query.  No watermark
-is set, so late rows are never discarded.  The running aggregate emits
-changed (Games, NOC) rows in update mode; each batch is appended to a change
-log, and the table is the newest row per key.
-
-The de-duplication state holds one entry per distinct result row, which is
-the price of counting re-sent rows once without a bound on how late they
-come; the RocksDB state store keeps it on executor disk.  The aggregate state
-holds one row per (Games, NOC).
+in all 15 result columns to one seen before (a duplicate, or a re-send with a
+later ``loaded_at``) counts once: a streaming aggregate keyed by the row
+records when each distinct row was first seen (``first_seen``), and each
+micro-batch adds the medal counts of its first-seen rows to a change log.
+No watermark is set, so late rows are never discarded.  The table is the sum
+of the increments per (Games, NOC), one committed attempt per batch.
+
+The aggregate is combined in each task before its state shuffle, so a group
+of copies holding a large share of the rows costs one row per task.  Its
+state holds one entry per distinct result row, the price of counting re-sent
+rows once without a bound on how late they come; the RocksDB state store
+keeps it on executor disk.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.medals import medal_counts
 from tally.operators.cleaning import drop_header_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, LANDED_ATHLETE_EVENT_SCHEMA
-from tally.streaming.changelog import latest_by_batch, read_log, write_batch
+from tally.streaming.changelog import read_log, write_batch
+from tally.streaming.first_seen import first_sightings, row_sightings
 from tally.streaming import settings
 
 TABLE_KEYS = ["Games", "NOC"]
@@ -37,10 +40,14 @@ def landed_athlete_stream(spark: SparkSession, landing_path: str, fmt: str = "pa
     return reader.format(fmt).load(landing_path)
 
 
-def medal_tally_updates(rows: DataFrame) -> DataFrame:
-    """Streaming medal table: changed (Games, NOC) rows with their new counts."""
-    distinct_rows = drop_header_rows(rows, "ID").dropDuplicates(ATHLETE_COLUMNS)
-    return distinct_rows.groupBy(*TABLE_KEYS).agg(*medal_counts())
+def result_row_sightings(rows: DataFrame) -> DataFrame:
+    """Streaming aggregate over distinct result rows (header lines dropped)."""
+    return row_sightings(drop_header_rows(rows, "ID"), ATHLETE_COLUMNS)
+
+
+def medal_increments(first_seen_rows: DataFrame) -> DataFrame:
+    """Medal counts of newly seen distinct rows per (Games, NOC), zeros included."""
+    return first_seen_rows.groupBy(*TABLE_KEYS).agg(*medal_counts())
 
 
 def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path: str,
@@ -54,10 +61,13 @@ def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path:
     Restarting with the same ``checkpoint_path`` resumes after the last
     committed batch.
     """
-    writer = (medal_tally_updates(rows).writeStream
+    def add_batch(updates: DataFrame, batch_id: int) -> None:
+        write_batch(medal_increments(first_sightings(updates)), batch_id, table_path)
+
+    writer = (result_row_sightings(rows).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table_path)))
+              .foreachBatch(add_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -67,6 +77,7 @@ def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path:
 
 
 def read_medal_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current medal table: the newest counts of every (Games, NOC)."""
-    return latest_by_batch(read_log(spark, table_path), TABLE_KEYS).select(
-        "Games", "NOC", "golds", "silvers", "bronzes", "total")
+    """The current medal table: the increments of every (Games, NOC) summed."""
+    log = read_log(spark, table_path)
+    return log.groupBy(*TABLE_KEYS).agg(*[F.sum(c).alias(c) for c in
+                                          ("golds", "silvers", "bronzes", "total")])
