@@ -19,7 +19,7 @@ row per committee and Games), so a hot committee code never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.medals import GOLD, is_medal, medal_counts
@@ -151,15 +151,10 @@ def top_performances(events: DataFrame, limit: int = 10) -> DataFrame:
             [F.col(c).asc_nulls_first() for c in PERFORMANCE_KEYS[1:]]
     best = top_k(tally, order, limit)
     ranked = best.withColumn("rank", F.dense_rank().over(
-        _global_window(F.col("Golds").desc(), F.col("Total").desc())))
+        Window.orderBy(F.col("Golds").desc(), F.col("Total").desc())))
     return ranked.select("rank", *PERFORMANCE_KEYS, "Golds", "Silvers", "Bronzes", "Total")
 
 
-def _global_window(*order):
-    from pyspark.sql import Window
-    return Window.orderBy(*order)
-
-
 TOP_PERFORMANCES_SQL = f"""
 WITH tally AS (
   SELECT Name, Sex, Age, Team, Sport, Games, {_TALLY_SQL}
