@@ -680,6 +680,47 @@ HAVING count(DISTINCT Name) > 1 OR count(DISTINCT Sex) > 1
 """
 
 
+def debut_medallists(events: DataFrame) -> DataFrame:
+    """Athletes who won a medal at their first Games, with the medal rows there.
+
+    The first Games is the smallest (Year, Games) of the athlete's rows with a
+    year.  Everything is aggregated per (ID, Games) first, so the arg-min and
+    the join run on one row per athlete and Games.
+    """
+    per_games = (distinct_results(events).where(F.col("Year").isNotNull())
+                 .groupBy("ID", "Games").agg(F.min("Year").alias("Year"), F.min("Name").alias("Name"),
+                                             F.count_if(is_medal()).alias("medals")))
+    first = (per_games.groupBy("ID").agg(F.min(F.struct("Year", "Games")).alias("__first"))
+             .select("ID", F.col("__first.Games").alias("Games")))
+    return (per_games.join(first, ["ID", "Games"]).where(F.col("medals") > 0)
+            .select("Games", "ID", "Name", "medals"))
+
+
+DEBUT_MEDALLISTS_SQL = f"""
+WITH p AS (SELECT ID, Games, min(Year) AS Year, min(Name) AS Name,
+             count(*) FILTER (WHERE {_MEDAL}) AS medals
+           FROM {DISTINCT_ROWS_SQL} WHERE Year IS NOT NULL GROUP BY ID, Games),
+f AS (SELECT ID, arg_min(Games, (Year, Games)) AS Games FROM p GROUP BY ID)
+SELECT p.Games, p.ID, p.Name, p.medals FROM p JOIN f ON p.ID = f.ID AND p.Games = f.Games
+WHERE p.medals > 0
+"""
+
+
+def medal_share_per_sport(events: DataFrame) -> DataFrame:
+    """Each committee's medal rows in a sport over all Games, and its share of the sport's medals."""
+    per_code = (distinct_results(events).where(is_medal())
+                .groupBy("Sport", "NOC").agg(F.count(F.lit(1)).alias("medals")))
+    per_sport = per_code.groupBy("Sport").agg(F.sum("medals").alias("__sport_medals"))
+    return (join_null_safe(per_code, per_sport, ["Sport"])
+            .select("Sport", "NOC", "medals", (F.col("medals") / F.col("__sport_medals")).alias("share")))
+
+
+MEDAL_SHARE_PER_SPORT_SQL = f"""
+WITH m AS (SELECT Sport, NOC, count(*) AS medals FROM {DISTINCT_ROWS_SQL} WHERE {_MEDAL} GROUP BY Sport, NOC)
+SELECT Sport, NOC, medals, CAST(medals AS DOUBLE) / sum(medals) OVER (PARTITION BY Sport) AS share FROM m
+"""
+
+
 # ------------------------------------------------------------ approximate summaries
 
 def approx_distinct_athletes_per_noc(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
@@ -840,6 +881,14 @@ def athlete_name_variants_job(spark, data_dir):
     return athlete_name_variants(_events(spark, data_dir))
 
 
+def debut_medallists_job(spark, data_dir):
+    return debut_medallists(_events(spark, data_dir))
+
+
+def medal_share_per_sport_job(spark, data_dir):
+    return medal_share_per_sport(_events(spark, data_dir))
+
+
 def approx_distinct_athletes_per_noc_job(spark, data_dir):
     return approx_distinct_athletes_per_noc(_events(spark, data_dir))
 
