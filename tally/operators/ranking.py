@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import checkpoint_root
+
 
 def top_n_with_ties(df: DataFrame, partition: list[str], score: str, n: int,
                     rank_name: str | None = None) -> DataFrame:
@@ -67,6 +69,7 @@ def dense_rank_all(df: DataFrame, score: str, descending: bool = True,
     the score.  Rows with a null score get a null rank.  Needs the session's
     checkpoint folder.
     """
+    checkpoint_root(df.sparkSession)
     order = F.col(score).desc() if descending else F.col(score).asc()
     numbered = (df.select(score).where(F.col(score).isNotNull()).distinct().orderBy(order)
                 .select(score, F.spark_partition_id().alias("__part"),

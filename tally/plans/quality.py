@@ -17,6 +17,7 @@ from tally.operators.cleaning import drop_header_rows
 from tally.operators.joins import broadcast_if_bounded, lookup_join
 from tally.sources import tables
 from tally.sources.readers import read_landed_athlete_csv
+from tally.session import checkpoint_root
 from tally.sources.schemas import LANDED_ATHLETE_EVENT_SCHEMA
 
 #: Medal texts accepted by validation: the three medals and the text 'NA'.
@@ -64,6 +65,7 @@ def write_validated(events: DataFrame, noc: DataFrame, valid_path: str,
     The tagged rows are checkpointed once, so both outputs come from one
     evaluation of the checks and the lookup join.
     """
+    checkpoint_root(events.sparkSession)
     checked = athlete_event_checks(events, noc).checkpoint()
     checked.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(valid_path)
     (checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
