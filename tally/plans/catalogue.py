@@ -556,6 +556,26 @@ FROM t JOIN b ON t.director IS NOT DISTINCT FROM b.director
 """
 
 
+def cast_debut_year(docs: DataFrame) -> DataFrame:
+    """Each actor's first release year and number of distinct titles.
+
+    Titles are reduced to distinct (show_id, release_year, cast) first and each
+    name counts once per title; '' and null names are left out.
+    """
+    titles = distinct_titles(docs, "release_year", "cast")
+    credits = (titles.select("show_id", "release_year", F.explode(F.array_distinct("cast")).alias("name"))
+               .where(F.col("name").isNotNull() & (F.col("name") != "")))
+    return credits.groupBy("name").agg(F.min("release_year").alias("debut_year"),
+                                       F.count(F.lit(1)).alias("titles"))
+
+
+CAST_DEBUT_YEAR_SQL = """
+WITH c AS (SELECT DISTINCT show_id, release_year, unnest("cast") AS name FROM title_docs)
+SELECT name, min(release_year) AS debut_year, count(*) AS titles FROM c
+WHERE name IS NOT NULL AND name <> '' GROUP BY name
+"""
+
+
 # ------------------------------------------------------------------------ pairs
 
 def _pair_counts(docs: DataFrame, field: str, first: str, second: str) -> DataFrame:
@@ -797,6 +817,10 @@ def director_genre_profile_job(spark, data_dir):
     return director_genre_profile(_docs(spark, data_dir))
 
 
+def cast_debut_year_job(spark, data_dir):
+    return cast_debut_year(_docs(spark, data_dir))
+
+
 def cast_collaboration_components_job(spark, data_dir):
     return cast_collaboration_components(_docs(spark, data_dir))
 
