@@ -2,11 +2,14 @@
 
 Jobs that cut lineage (iterative graph work) or keep streaming progress need a
 folder every executor can reach.  That folder is the session's
-``spark.checkpoint.dir``; the library reads it and never invents a local one.
+``spark.checkpoint.dir``.  Where the session names none, a fresh folder on its
+default file system is used; a folder on one machine's disk only if Spark itself
+runs on that one machine.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,22 +44,32 @@ def build_session(app_name: str = "tally", master: str | None = None,
     return builder.getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """True for ``local`` masters, whose tasks run inside the driver's process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or a fresh one if none is named.
 
-    Raises when the session names none, because a folder on one machine would
-    not survive the loss of that machine.
+    Raises when the session names none, runs on several machines and has a
+    machine's own disk as its default file system: a folder there would not be
+    visible to the other machines.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return root.rstrip("/")
+        if not root and runs_on_one_machine(spark):
+            root = tempfile.mkdtemp(prefix="run-")
+        elif not root:
+            store = context._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+            if store.startswith("file:"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+            root = f"{store.rstrip('/')}/tmp/run-{uuid.uuid4().hex[:12]}"
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
