@@ -1,24 +1,23 @@
-"""Connected components of a graph given as groups of members.
+"""Connected components of a graph given as edges or as groups of members.
 
 Each group (for example the cast list of one title) links all its members.
 Instead of materialising every pair of a group, which grows with the square
 of the group size, each member is linked to the group's smallest member: a
 star with the same connectivity and one edge per member.
 
-Components are found by min-label hooking with pointer jumping:
+Components are found by contracting the graph round by round:
 
-1. every node starts with the smallest member of any group it belongs to;
-2. each round, every label that touches a smaller label across an edge is
-   hooked onto the smallest such label, then every node jumps to its label's
-   label;
-3. edges whose two ends already share a label are dropped for good (nodes
-   that share a label share it forever), so the active edge set shrinks;
-4. the loop stops when no active edge is left.
+1. every node with a smaller neighbour hooks onto the smallest such neighbour,
+   then jumps on to that neighbour's own choice;
+2. edges are rewritten to the labels of their ends, and edges inside one label
+   and repeated edges go, so the next round works on a smaller graph;
+3. the loop stops when no edge is left.  Labels only decrease, and never below
+   the component's smallest node, so it always ends.
 
-Labels only decrease and always name a node of the same component, so at the
-end every node carries its component's smallest member.  Each round is a few
-shuffled joins; labels and active edges are checkpointed every round so the
-lineage stays short and a lost executor recomputes one round at most.
+Labels only decrease and always name a node of the same component.  The choices
+of all rounds are followed once at the end, from the last round to the first.
+Edges and choices are written to the shared scratch folder each round, so a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -26,56 +25,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.session import checkpoint_root
+from tally.session import stored
 
 
-def star_edges(memberships: DataFrame, group: str, member: str) -> tuple[DataFrame, DataFrame]:
-    """Initial labels and star edges from (group, member) rows.
-
-    Returns ``labels(node, label)`` with the smallest co-member of each node and
-    ``edges(u, v)`` linking each member to its group's smallest member.
-    """
-    m = memberships.select(F.col(group).alias("g"), F.col(member).alias("node")).distinct()
-    centers = m.groupBy("g").agg(F.min("node").alias("center"))
-    linked = m.join(centers, "g")
-    labels = linked.groupBy("node").agg(F.min("center").alias("label"))
-    edges = (linked.where(F.col("node") != F.col("center"))
-             .select(F.col("node").alias("u"), F.col("center").alias("v")).distinct())
-    return labels, edges
+def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """``(u, v)`` edges linking each member to its group's smallest member."""
+    m = memberships.select(F.col(group).alias("g"), F.col(member).alias("u"))
+    centers = m.groupBy("g").agg(F.min("u").alias("v"))
+    return m.join(centers, "g").where(F.col("u") != F.col("v")).select("u", "v")
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    lu = labels.select(F.col("node").alias("u"), F.col("label").alias("lu"))
-    lv = labels.select(F.col("node").alias("v"), F.col("label").alias("lv"))
-    return edges.join(lu, "u").join(lv, "v")
+    """Edges between the labels of their ends, larger label first, without repeats."""
+    of_u = labels.select(F.col("node").alias("u"), F.col("label").alias("lu"))
+    of_v = labels.select(F.col("node").alias("v"), F.col("label").alias("lv"))
+    ends = edges.join(of_u, "u", "left").join(of_v, "v", "left").select(
+        F.coalesce("lu", "u").alias("a"), F.coalesce("lv", "v").alias("b"))
+    return _ordered(ends, "a", "b")
+
+
+def _ordered(edges: DataFrame, a: str, b: str) -> DataFrame:
+    return (edges.where(F.col(a) != F.col(b))
+            .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
 
 
-def connected_components(memberships: DataFrame, group: str, member: str,
-                         max_rounds: int = 200) -> DataFrame:
-    """``(node, component)`` for every member; component is the smallest member.
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node with a smaller node in its component.
 
-    Requires the session's checkpoint folder (``spark.checkpoint.dir``).
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than return a partial answer.
+    Nodes that are missing from the result are the smallest of their component.
+    Edges with a null end are ignored.
     """
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
-    labels, edges = star_edges(memberships, group, member)
-    labels = labels.checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        rel = _relabel(edges, labels).where(F.col("lu") != F.col("lv")).checkpoint()
-        if rel.isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
-        edges = rel.select("u", "v")
-        hooks = (rel.select(F.greatest("lu", "lv").alias("label"), F.least("lu", "lv").alias("to"))
-                 .groupBy("label").agg(F.min("to").alias("to")))
-        hooked = (labels.join(hooks, "label", "left")
-                  .select("node", F.coalesce("to", "label").alias("label")))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        labels = (hooked.join(parent, "label", "left")
-                  .select("node", F.coalesce("grand", "label").alias("label"))).checkpoint()
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = stored(_ordered(edges.select(a, b), a, b), "edges")
+    rounds = []
+    while not edges.isEmpty():
+        hooks = edges.groupBy("u").agg(F.min("v").alias("to"))
+        onward = hooks.select(F.col("u").alias("to"), F.col("to").alias("beyond"))
+        labels = stored(hooks.join(onward, "to", "left").select(
+            F.col("u").alias("node"), F.coalesce("beyond", "to").alias("label")), "labels")
+        rounds.append(labels)
+        edges = stored(_relabel(edges, labels), "edges")
+    if not rounds:
+        return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    settled = rounds.pop()
+    while rounds:
+        final = settled.select(F.col("node").alias("label"), F.col("label").alias("last"))
+        settled = stored(rounds.pop().join(final, "label", "left")
+                         .select("node", F.coalesce("last", "label").alias("label"))
+                         .unionByName(settled).distinct(), "labels")
+    return settled.select("node", F.col("label").alias("component"))
+
+
+def connected_components(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """``(node, component)`` for every member; component is the smallest member."""
+    found = edge_components(star_edges(memberships, group, member), "u", "v")
+    nodes = memberships.select(F.col(member).alias("node")).where(F.col("node").isNotNull()).distinct()
+    return nodes.join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
