@@ -77,7 +77,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the shared scratch folder and return it as read from there.
 
     This cuts the lineage: a lost executor costs a reread, not the work before
@@ -85,5 +85,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     one only where it is small.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
