@@ -7,11 +7,13 @@ buffer, so splitting, lower-casing and hashing are a few numpy passes over it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
 U64 = np.uint64
@@ -36,6 +38,11 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path that Spark uses, and the path within it."""
+    return pafs.FileSystem.from_uri(re.sub("^file:/(?!//)", "file:///", uri) if ":" in uri else f"file://{uri}")
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row and where each text starts (nulls are empty)."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

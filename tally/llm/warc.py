@@ -24,10 +24,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.text import open_store
 from tally.session import scratch_folder, stored
 
 #: Bytes of a payload that are handled, or become one row, at a time.
@@ -44,10 +44,6 @@ CHUNK_SCHEMA = ("archive string, record_no long, page_id long, record_type strin
                 "chunk_no long, data binary, bytes_so_far long, digest_so_far string")
 
 
-def _open_store(uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(re.sub("^file:/(?!//)", "file:///", uri) if ":" in uri else f"file://{uri}")
-
-
 def _record_name(page_id: int | None) -> str:
     return f"<urn:x-page:{page_id}>" if page_id is not None else f"<urn:uuid:{uuid.uuid4()}>"
 
@@ -73,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     stored before it is used: each evaluation writes new files.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_store(folder)
+        store, path = open_store(folder)
         name, records, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             if out is None and batch.num_rows:
@@ -147,7 +143,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column("archive").to_pylist():
-                store, path = _open_store(archive)
+                store, path = open_store(archive)
                 rows, size = [], 0
                 with store.open_input_stream(path) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     for row in read_chunks(stream, archive):
