@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tally.llm.text import U64, map_batches, utf8
 from tally.session import stored
 
-SIZES = (4, 5)
+SIZES = (4, 5, 6, 7)
 #: Labelled texts that the model is fitted on at most; a hash of the id picks them.
 TRAINING_TEXTS = 20_000
-#: N-grams that the model keeps at most, and in how many training texts each must be.
+#: N-grams that the model keeps at most, in how many training texts each must be, and
+#: how surely (as a likelihood-ratio statistic) toxic and other texts must differ in it.
 FEATURES = 20_000
 LEAST_TEXTS = 4
+LEAST_DIFFERENCE = 16.0
 STEPS = 300
 PENALTY = 1e-4
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -117,8 +119,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = map_batches(examples, lambda: _counts, "gram long, toxic long, clean long").groupBy("gram").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
     p, q = (F.col("toxic") + 1) / (hot + 2), (F.col("clean") + 1) / (every - hot + 2)
-    best = (counts.select("gram", F.log(p / q).alias("ratio"), F.abs((p - q) * F.log(p / q)).alias("gain"))
-            .orderBy(F.desc("gain"), "gram").limit(FEATURES).toPandas())
+    share, texts = hot / max(1, every), F.col("toxic") + F.col("clean")
+    surely = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (texts * of))).otherwise(0.0)
+                     for c, of in (("toxic", share), ("clean", 1 - share)))
+    best = (counts.select("gram", F.log(p / q).alias("ratio"), surely.alias("difference"))
+            .where(F.col("difference") >= LEAST_DIFFERENCE)
+            .orderBy(F.desc("difference"), "gram").limit(FEATURES).toPandas())
     keys = best["gram"].to_numpy(np.int64).view(U64)
     order = np.argsort(keys)
     keys, ratios = keys[order], best["ratio"].to_numpy(float)[order]
