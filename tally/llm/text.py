@@ -28,13 +28,22 @@ _powers: list[np.ndarray] = []
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-                schema: str) -> DataFrame:
-    """Apply a function of one Arrow batch to every batch; ``make`` builds it once per task."""
+                schema: str, text_bytes: int | None = None) -> DataFrame:
+    """Apply a function of one Arrow batch to every batch; ``make`` builds it once per task.
+
+    With ``text_bytes``, batches come in portions whose column ``text`` has about that size.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            i = 0
+            starts = utf8(batch.column("text"))[1] if text_bytes else None
+            while i < batch.num_rows:
+                j = batch.num_rows
+                if text_bytes:
+                    j = max(i + 1, int(np.searchsorted(starts, starts[i] + text_bytes, "right")) - 1)
+                yield work(batch.slice(i, j - i))
+                i = j
     return df.mapInArrow(run, schema)
 
 

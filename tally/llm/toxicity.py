@@ -21,8 +21,8 @@ from tally.session import stored
 
 SIZES = (4, 5, 6, 7)
 #: Labelled texts that the model is fitted on at most; a hash of the id picks them.
-TRAINING_TEXTS = 20_000
-#: N-grams that the model keeps at most, in how many training texts each must be, and
+TRAINING_TEXTS = 10_000
+#: N-grams that the model keeps at most, in how many toxic training texts each must be, and
 #: how surely (as a likelihood-ratio statistic) toxic and other texts must differ in it.
 FEATURES = 20_000
 LEAST_TEXTS = 4
@@ -59,12 +59,12 @@ class Finder:
 
     def __init__(self, keys: np.ndarray):
         self.keys = keys
-        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self._hash(keys)] = True
 
     @staticmethod
     def _hash(keys: np.ndarray) -> np.ndarray:
-        return keys * U64(0x9E3779B97F4A7C15) >> U64(44)
+        return keys * U64(0x9E3779B97F4A7C15) >> U64(42)
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
         grams = ngrams(data)
@@ -75,16 +75,26 @@ class Finder:
         return np.unique(place[self.keys[place] == grams])
 
 
-def _counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """How many texts of a batch contain each n-gram, toxic ones and others."""
+def _contained(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """In how many texts of a batch each n-gram is."""
     data, starts = utf8(batch.column("text"))
-    toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-    grams = [np.unique(ngrams(data[a:b])) for a, b in zip(starts[:-1], starts[1:])]
-    keys, place = np.unique(np.concatenate(grams), return_inverse=True)
-    hot = np.bincount(place, np.repeat(toxic, [len(g) for g in grams]), len(keys)).astype(np.int64)
-    every = np.bincount(place, minlength=len(keys))
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(hot), pa.array(every - hot)],
-                                      ["gram", "toxic", "clean"])
+    keys, texts = np.unique(np.concatenate([np.unique(ngrams(data[a:b])) for a, b in zip(starts[:-1], starts[1:])]),
+                            return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(texts)], ["gram", "texts"])
+
+
+def _found(texts: DataFrame, keys: np.ndarray) -> DataFrame:
+    """For each text, the places of the given n-grams that it contains."""
+    def make():
+        find = Finder(keys)
+
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            data, starts = utf8(batch.column("text"))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([find(data[a:b]).astype(np.int32) for a, b in zip(starts[:-1], starts[1:])],
+                          pa.list_(pa.int32())), batch.column("toxic")], ["features", "toxic"])
+        return work
+    return map_batches(texts, make, "features array<int>, toxic boolean", 1 << 20)
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
@@ -116,31 +126,35 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     examples = stored(docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
                       .select("text", (F.col("toxic") > 0).alias("toxic")), "labelled-texts")
     hot, every = examples.agg(F.count_if("toxic"), F.count(F.lit(1))).first()
-    counts = map_batches(examples, lambda: _counts, "gram long, toxic long, clean long").groupBy("gram").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
-    p, q = (F.col("toxic") + 1) / (hot + 2), (F.col("clean") + 1) / (every - hot + 2)
-    share, texts = hot / max(1, every), F.col("toxic") + F.col("clean")
-    surely = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (texts * of))).otherwise(0.0)
-                     for c, of in (("toxic", share), ("clean", 1 - share)))
-    best = (counts.select("gram", F.log(p / q).alias("ratio"), surely.alias("difference"))
-            .where(F.col("difference") >= LEAST_DIFFERENCE)
-            .orderBy(F.desc("difference"), "gram").limit(FEATURES).toPandas())
-    keys = best["gram"].to_numpy(np.int64).view(U64)
+    grams = (map_batches(examples.where("toxic"), lambda: _contained, "gram long, texts long", 1 << 20)
+             .groupBy("gram").agg(F.sum("texts").alias("toxic")).where(F.col("toxic") >= LEAST_TEXTS)
+             .orderBy("gram").toArrow())
+    keys, toxic = grams["gram"].to_numpy().view(U64), grams["toxic"].to_numpy()
     order = np.argsort(keys)
-    keys, ratios = keys[order], best["ratio"].to_numpy(float)[order]
-
-    def features(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, starts = utf8(batch.column("text"))
-        find = Finder(keys)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([find(data[a:b]).astype(np.int32) for a, b in zip(starts[:-1], starts[1:])],
-                      pa.list_(pa.int32())), batch.column("toxic")], ["features", "toxic"])
-    rows = map_batches(examples, lambda: features, "features array<int>, toxic boolean").toArrow()
-    toxic = rows["toxic"].to_numpy().astype(float)
-    weights, intercept = fit([np.asarray(f.values) for f in rows["features"]], toxic, ratios)
+    keys, toxic = keys[order], toxic[order]
+    clean = np.zeros(len(keys), np.int64)
+    counted = (_found(examples.where("not toxic"), keys).select(F.explode("features").alias("i"))
+               .groupBy("i").agg(F.count(F.lit(1)).alias("n")).toArrow())
+    clean[counted["i"].to_numpy()] = counted["n"].to_numpy()
+    chosen = telling(toxic, clean, hot, every - hot)
+    keys, ratios = keys[chosen], np.log((toxic + 1) / (hot + 2) / ((clean + 1) / (every - hot + 2)))[chosen]
+    rows = _found(examples, keys).toArrow()
+    weights, intercept = fit([np.asarray(f.values) for f in rows["features"]],
+                             rows["toxic"].to_numpy().astype(float), ratios)
     return ToxicityModel(keys, weights, intercept)
 
 
+def telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """The n-grams in which toxic and other texts differ most surely, in ascending order."""
+    texts, share = toxic + clean, n_toxic / max(1, n_toxic + n_clean)
+    surely = np.zeros(len(texts))
+    for count, part in ((toxic, share), (clean, 1 - share)):
+        some = count > 0
+        surely[some] += 2 * count[some] * np.log(count[some] / (texts[some] * part))
+    best = np.argsort(-surely, kind="stable")[:FEATURES]
+    return np.sort(best[surely[best] >= LEAST_DIFFERENCE])
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row of ``docs(doc_id, text)``; a higher score is likelier toxic.
 
@@ -156,4 +170,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = 1 / (1 + np.exp(-np.clip(sums + model.intercept, -50, 50)))
             return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
         return work
-    return map_batches(docs.select("doc_id", "text"), make, "doc_id long, score double")
+    return map_batches(docs.select("doc_id", "text"), make, "doc_id long, score double", 8 << 20)
