@@ -33,7 +33,7 @@ from tally.operators.graph import edge_components
 from tally.session import stored
 
 #: Shingles that meet in one search task at most, unless one text has more by itself.
-UNIT_SHINGLES = 500_000
+UNIT_SHINGLES = 200_000
 #: Cost of one step of a binary search, counted in merged list entries; sets how many lists are long.
 PROBE_COST = 1.0
 MISS = 1e-9
@@ -188,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
                      F.when(F.col("blocks") > 1, F.xxhash64("family", F.least(own, "other"), F.greatest(own, "other")))
                      .otherwise(F.pmod(F.xxhash64("family"), F.lit(shares))).alias("unit")))
     units = stored(units.withColumnRenamed("doc_id", "source_id"), "search-units")
-    texts = docs.join(units, (docs.doc_id.eqNullSafe(units.source_id)) & (docs.text_key == units.text_key))
+    texts = docs.join(units.hint("merge"), (docs.doc_id.eqNullSafe(units.source_id)) & (docs.text_key == units.text_key))
     links = texts.select("unit", "set_key", "text").groupBy("unit").applyInArrow(
         _search(words, similarity), "a long, b long")
     groups = edge_components(links, "a", "b").select(F.col("node").alias("set_key"), "component")
