@@ -27,8 +27,8 @@ from tally.session import scratch_folder, stored
 
 #: Largest count that is discounted.
 CUT = 5
-#: Tokens of a block, unless one batch of rows has more.
-BLOCK_TOKENS = 2_000_000
+#: Tokens of a block, unless one text has more.
+BLOCK_TOKENS = 5_000_000
 END = U64(0x5851F42D4C957F2D)
 HASHES, NUMBERS = pa.list_(pa.int64()), pa.list_(pa.int32())
 
@@ -68,13 +68,19 @@ def corpus_blocks(docs: DataFrame) -> DataFrame:
         parts, size = [], 0
         for batch in batches:
             words, bounds = word_hashes(batch.column("text"))
-            tokens = np.insert(words, bounds[1:], END)
-            parts.append((batch.column("doc_id"), batch.column("held_out"), np.diff(bounds) + 1, tokens))
-            size += len(tokens)
-            if size >= BLOCK_TOKENS:
-                yield row(parts)
-                parts, size = [], 0
-        if size:
+            tokens, sizes = np.insert(words, bounds[1:], END), np.diff(bounds) + 1
+            ends, i = np.r_[0, np.cumsum(sizes)], 0
+            while i < len(sizes):
+                j = max(i + (not parts), int(np.searchsorted(ends, ends[i] + BLOCK_TOKENS - size, "right")) - 1)
+                if j > i:
+                    parts.append((batch.column("doc_id")[i:j], batch.column("held_out")[i:j], sizes[i:j],
+                                  tokens[ends[i]:ends[j]]))
+                    size += int(ends[j] - ends[i])
+                if j < len(sizes):
+                    yield row(parts)
+                    parts, size = [], 0
+                i = j
+        if parts:
             yield row(parts)
 
     def row(parts) -> pa.RecordBatch:
@@ -97,15 +103,22 @@ class Block:
         get = lambda name: row[name].values.to_numpy(zero_copy_only=False)
         self.name = row["block"].as_py()
         self.ids, self.held, self.size = row["doc_id"].values, get("held_out"), get("size")
-        self.words, self.places = get("words").view(U64), get("places").astype(np.int64)
+        self.words, self.places = get("words").view(U64), get("places")
         self.train = np.repeat(~self.held.astype(bool), self.size)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """History and word of each distinct pair, and each token's pair; a text follows an end."""
-        before = np.r_[0, self.places[:-1]]
-        before[np.cumsum(self.size) - self.size] = np.searchsorted(self.words, END)
-        codes, pair_of = np.unique(before * len(self.words) + self.places, return_inverse=True)
-        return *np.divmod(codes, len(self.words)), pair_of
+        codes = np.empty(len(self.places), np.int64)
+        codes[1:] = self.places[:-1]
+        codes[np.cumsum(self.size) - self.size] = np.searchsorted(self.words, END)
+        codes *= len(self.words)
+        codes += self.places
+        order = np.argsort(codes)
+        codes = codes[order]
+        fresh = np.r_[True, codes[1:] != codes[:-1]]
+        pair_of = np.empty(len(codes), np.int32)
+        pair_of[order] = np.cumsum(fresh, dtype=np.int32) - 1
+        return *np.divmod(codes[fresh], len(self.words)), pair_of
 
     def cuts(self, buckets: int) -> np.ndarray:
         """Where the words of each partition begin: partitions are ranges of hashes."""
@@ -184,9 +197,12 @@ def count_words(blocks: DataFrame, buckets: int) -> tuple[str, int, int, WordMod
 
 
 def count_pairs(blocks: DataFrame, buckets: int, word_counts: str, model: WordModel) -> tuple[str, Discounts]:
-    """Counts of every block's pairs, and for each history what its pairs hold."""
-    ask = {"bucket": pa.int32(), "block": pa.int64(), "histories": HASHES, "degree": NUMBERS, "next": HASHES,
-           "next_count": NUMBERS, "n": NUMBERS}
+    """How often every block's pairs occur in other blocks, and what each history's pairs hold.
+
+    Among the words after one history, 40 bits of the hash tell a word from others.
+    """
+    ask = {"bucket": pa.int32(), "block": pa.int64(), "histories": HASHES, "degree": NUMBERS, "next": NUMBERS,
+           "next_more": pa.list_(pa.int8()), "next_count": NUMBERS, "n": NUMBERS}
 
     def requests(batches):
         for block in _blocks(batches):
@@ -199,15 +215,21 @@ def count_pairs(blocks: DataFrame, buckets: int, word_counts: str, model: WordMo
             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if i < j:
                     own = slice(starts[i], starts[j])
+                    after = block.words[word[own]]
                     yield _lists(ask, [[b, block.name, block.words[i:j].view(np.int64), degree[i:j],
-                                        block.words[word[own]].view(np.int64), count[word[own]], n[own]]])
+                                        after.astype(np.uint32).view(np.int32),
+                                        (after >> U64(32)).astype(np.uint8).view(np.int8),
+                                        count[word[own]], n[own]]])
 
     def count(table: pa.Table) -> pa.Table:
         histories, place = np.unique(_joined(table.column("histories")), return_inverse=True)
         of = np.repeat(place, _joined(table.column("degree")))
-        keys = mix(histories.view(U64)[of] * U64(0xC2B2AE3D27D4EB4F) + _joined(table.column("next")).view(U64))
+        after = (_joined(table.column("next")).view(np.uint32).astype(U64)
+                 | _joined(table.column("next_more")).view(np.uint8).astype(U64) << U64(32))
+        keys = mix(histories.view(U64)[of] * U64(0xC2B2AE3D27D4EB4F) + after)
         _, first, pair = np.unique(keys, return_index=True, return_inverse=True)
-        counts = np.bincount(pair, _joined(table.column("n")), len(first)).astype(np.int64)
+        own = _joined(table.column("n"))
+        counts = np.bincount(pair, own, len(first)).astype(np.int64)
         seen = np.flatnonzero(counts)
         owner, held = of[first[seen]], counts[seen]
         size = len(histories)
@@ -221,16 +243,16 @@ def count_pairs(blocks: DataFrame, buckets: int, word_counts: str, model: WordMo
         return pa.table({
             "block": pa.array([*table.column("block").to_pylist(), -1]),
             "bucket": pa.array([table.column("bucket")[0].as_py()] * (rows + 1), pa.int32()),
-            "counts": pa.array(pad(counts[pair].astype(np.int32), by_pair), NUMBERS),
+            "elsewhere": pa.array(pad((counts[pair] - own).astype(np.int32), by_pair), NUMBERS),
             "total": pa.array(pad(total[place].astype(np.int32), by_history), NUMBERS),
             "few": pa.array(pad(few[place].astype(np.int32).ravel(), by_history * CUT), NUMBERS),
-            "likely": pa.array(pad(likely[place], by_history), pa.list_(pa.float64())),
+            "likely": pa.array(pad(likely[place].astype(np.float32), by_history), pa.list_(pa.float32())),
             "totals": pa.array([None] * rows + [[int(held.sum()), *_count_of_counts(held).tolist()]], HASHES)})
     asked = blocks.mapInArrow(requests, "bucket int, block long, histories array<long>, degree array<int>, "
-                                        "next array<long>, next_count array<int>, n array<int>")
+                                        "next array<int>, next_more array<byte>, next_count array<int>, n array<int>")
     path, totals = _answers(asked.groupBy("bucket").applyInArrow(
-        count, "block long, bucket int, counts array<int>, total array<int>, few array<int>, "
-               "likely array<double>, totals array<long>"), "pair-counts")
+        count, "block long, bucket int, elsewhere array<int>, total array<int>, few array<int>, "
+               "likely array<float>, totals array<long>"), "pair-counts")
     return path, Discounts(totals[1:], int(totals[0])) if len(totals) else Discounts(np.zeros(CUT + 1, np.int64), 0)
 
 
@@ -262,8 +284,9 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches):
         for block in _blocks(batches):
             word_count, = _answer(word_counts, block.name, ["counts"])
-            count, total, few, likely = _answer(pair_counts, block.name, ["counts", "total", "few", "likely"])
+            elsewhere, total, few, likely = _answer(pair_counts, block.name, ["elsewhere", "total", "few", "likely"])
             history, word, pair_of = block.pairs()
+            count = elsewhere + np.bincount(pair_of, block.train, len(word)).astype(np.int64)
             by_pair = pair_log_probability(
                 count, total[history], few.reshape(-1, CUT)[history], likely[history],
                 words.probability(word_count[word]), discounts)
