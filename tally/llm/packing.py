@@ -32,7 +32,7 @@ from tally.session import stored
 CLASSES = 512
 STEPS = 400
 #: Words whose ids a worker keeps; at the limit it starts again.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 #: One kind of sequence: lengths with how often each occurs in it, and the number of such sequences.
 Run = tuple[tuple[tuple[int, int], ...], int]
 _loaded: dict[str, TokenIds] = {}
