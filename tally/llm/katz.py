@@ -153,7 +153,7 @@ def _answers(table: DataFrame, purpose: str) -> tuple[str, np.ndarray]:
     path = scratch_folder(table.sparkSession, purpose)
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     table.repartition(partitions, "block").write.partitionBy("block").parquet(path)
-    totals = table.sparkSession.read.parquet(path).where("block = -1").select(
+    totals = table.sparkSession.read.schema("block long, totals array<long>").parquet(path).where("block = -1").select(
         F.posexplode("totals").alias("i", "n")).groupBy("i").agg(F.sum("n").alias("n")).orderBy("i").collect()
     return path, np.array([r.n for r in totals], np.int64)
 
