@@ -17,8 +17,9 @@ def drop_header_rows(df: DataFrame, column: str = "ID", token: str | None = None
 
 
 def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
-    """Replace nulls column by column; other values (``'NA'``, ``''``) are untouched."""
-    return df.fillna(defaults)
+    """Replace nulls column by column; other values (``'NA'``, ``''``) are untouched, NaN too."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType))
+                           for c, v in defaults.items()})
 
 
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

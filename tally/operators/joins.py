@@ -5,33 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup that is shipped whole to every task.
-DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def broadcast_if_bounded(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking that it is small.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown.  A table over the limit is returned unmarked and the
-    planner joins it with a shuffle (adaptive execution may still broadcast it
-    once it has measured it).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Equi-join facts to a lookup table, broadcasting the lookup when it is small.
+def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Equi-join facts to a lookup table.
 
     With ``how='inner'`` facts whose key is missing from the lookup are dropped;
     ``'left_anti'`` keeps exactly those.  Keys compare exactly (case and spaces
-    matter).  The broadcast avoids shuffling the facts, which matters when one
-    key holds a large share of them.
+    matter).  The planner knows the lookup's size in bytes and broadcasts it
+    while it is small; a lookup that has grown is joined with a shuffle.
     """
-    return facts.join(broadcast_if_bounded(dim, max_broadcast_rows), on=on, how=how)
+    return facts.join(dim, on=on, how=how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

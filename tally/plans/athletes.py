@@ -56,6 +56,17 @@ def distinct_results(events: DataFrame) -> DataFrame:
     return distinct_rows(results(events), ATHLETE_COLUMNS)
 
 
+def distinct_medal_rows(events: DataFrame, keep: list[str]) -> DataFrame:
+    """Distinct result rows for medal counts: rows without a medal keep only ``keep``.
+
+    About one row in ten carries a medal.  The others only show that a group
+    exists, so they collapse to one row per group and task before the shuffle.
+    """
+    rows = results(events)
+    return rows.select(*[F.col(c) if c in keep else F.when(is_medal(), F.col(c)).alias(c)
+                         for c in ATHLETE_COLUMNS]).distinct()
+
+
 # --------------------------------------------------------------------- cleaning
 
 def clean_rows(events: DataFrame) -> DataFrame:
@@ -325,7 +336,7 @@ def medal_table_per_noc_games(events: DataFrame) -> DataFrame:
     Every athlete's row counts, so a team medal counts once per member;
     committees without medals appear with zeros.
     """
-    return distinct_results(events).groupBy("Games", "NOC").agg(*medal_counts())
+    return distinct_medal_rows(events, ["Games", "NOC"]).groupBy("Games", "NOC").agg(*medal_counts())
 
 
 MEDAL_TABLE_PER_NOC_GAMES_SQL = f"""
@@ -339,7 +350,7 @@ FROM {DISTINCT_ROWS_SQL} GROUP BY Games, NOC
 
 def medal_table_per_region(events: DataFrame, noc: DataFrame) -> DataFrame:
     """All-time medal table per region; codes mapped through the lookup, unmatched dropped."""
-    rows = lookup_join(distinct_results(events).select("NOC", "Medal"),
+    rows = lookup_join(distinct_medal_rows(events, ["NOC"]).select("NOC", "Medal"),
                        noc.select("NOC", "region"), "NOC")
     return rows.groupBy("region").agg(F.count_distinct("NOC").alias("committees"),
                                       *medal_counts())
@@ -357,7 +368,7 @@ FROM {DISTINCT_ROWS_SQL} e JOIN noc_regions r ON e.NOC = r.NOC GROUP BY r.region
 
 def top_noc_per_games_by_medals(events: DataFrame, n: int = 3) -> DataFrame:
     """Per Games, committees whose medal count is among the ``n`` largest, ties kept."""
-    medals = (distinct_results(events).groupBy("Games", "NOC")
+    medals = (distinct_results(events.where(is_medal())).groupBy("Games", "NOC")
               .agg(F.count_if(is_medal()).alias("medals")).where(F.col("medals") > 0))
     return top_n_with_ties(medals, ["Games"], "medals", n, rank_name="rank")
 
@@ -373,7 +384,7 @@ SELECT Games, NOC, medals, rank FROM r WHERE rank <= 3
 
 def medal_rank_per_games(events: DataFrame) -> DataFrame:
     """Committees ranked within each Games by golds, silvers, bronzes (1, 1, 3 on ties)."""
-    table = (distinct_results(events).groupBy("Games", "NOC")
+    table = (distinct_results(events.where(is_medal())).groupBy("Games", "NOC")
              .agg(*medal_counts(total="__total")).where(F.col("__total") > 0).drop("__total"))
     return competition_rank(table, ["Games"], [F.col("golds").desc(), F.col("silvers").desc(),
                                                F.col("bronzes").desc()])
@@ -413,7 +424,7 @@ def top_gold_athletes(events: DataFrame, n: int = 10) -> DataFrame:
     first in code-point order touches one row per name variant; the ``n``
     best values are found with a distributed top-k and broadcast back.
     """
-    per_name = (distinct_results(events).groupBy("ID", "Name").agg(
+    per_name = (distinct_medal_rows(events, ["ID", "Name"]).groupBy("ID", "Name").agg(
         F.count_if(F.col("Medal") == GOLD).alias("golds"), F.count_if(is_medal()).alias("medals")))
     per_id = (per_name.groupBy("ID").agg(
         F.min("Name").alias("Name"), F.sum("golds").alias("golds"), F.sum("medals").alias("medals"))
@@ -644,7 +655,7 @@ GROUP BY Games, NOC
 
 def medal_table_per_region_games(events: DataFrame, noc: DataFrame) -> DataFrame:
     """Medal rows per region and Games, committees merged through the lookup."""
-    rows = lookup_join(distinct_results(events).select("Games", "NOC", "Medal"),
+    rows = lookup_join(distinct_medal_rows(events, ["Games", "NOC"]).select("Games", "NOC", "Medal"),
                        noc.select("NOC", "region"), "NOC")
     return rows.groupBy("Games", "region").agg(F.count_distinct("NOC").alias("committees"),
                                                *medal_counts())

@@ -532,7 +532,10 @@ WHERE year_added IS NOT NULL AND month_added > 0 GROUP BY year_added, month_adde
 
 
 def director_genre_profile(docs: DataFrame) -> DataFrame:
-    """Each director's titles, most frequent genre (ties to the first) and its share."""
+    """Each director's titles, most frequent genre (ties to the first) and its share.
+
+    Directors whose titles name no genre stay, with a null genre.
+    """
     titles = distinct_titles(docs, "director", "listed_in")
     per_director = titles.select("show_id", F.explode(F.array_distinct("director")).alias("director"),
                                  "listed_in")
@@ -540,7 +543,7 @@ def director_genre_profile(docs: DataFrame) -> DataFrame:
     genres = (per_director.select("director", F.explode(F.array_distinct("listed_in")).alias("genre"))
               .groupBy("director", "genre").agg(F.count(F.lit(1)).alias("genre_titles")))
     best = arg_max_per_group(genres, ["director"], "genre", "genre_titles")
-    return (join_null_safe(totals, best, ["director"])
+    return (join_null_safe(totals, best, ["director"], "left")
             .withColumn("share", F.col("genre_titles") / F.col("titles"))
             .select("director", "titles", "genre", "genre_titles", "share"))
 
@@ -552,7 +555,7 @@ g AS (SELECT director, genre, count(*) AS n FROM (
         SELECT DISTINCT show_id, director, unnest(listed_in) AS genre FROM d) GROUP BY director, genre),
 b AS (SELECT director, arg_min(genre, (-n, genre)) AS genre, max(n) AS genre_titles FROM g GROUP BY director)
 SELECT t.director, t.titles, b.genre, b.genre_titles, CAST(b.genre_titles AS DOUBLE) / t.titles AS share
-FROM t JOIN b ON t.director IS NOT DISTINCT FROM b.director
+FROM t LEFT JOIN b ON t.director IS NOT DISTINCT FROM b.director
 """
 
 

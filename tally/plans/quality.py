@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tally.functions.medals import MEDALS
 from tally.functions.text import is_ascii_digits
 from tally.operators.cleaning import drop_header_rows
-from tally.operators.joins import broadcast_if_bounded, lookup_join
+from tally.operators.joins import lookup_join
 from tally.sources import tables
 from tally.sources.readers import read_landed_athlete_csv
 from tally.session import checkpoint_root
@@ -31,8 +31,7 @@ QUARANTINE_COLUMNS = ["ID", "Name", "Games", "Event", "NOC", "loaded_at", "reaso
 
 def athlete_event_checks(events: DataFrame, noc: DataFrame) -> DataFrame:
     """Every raw row plus ``reason``: the first failed check, or null if it passes."""
-    known = broadcast_if_bounded(noc.select("NOC").distinct()
-                                 .withColumn("__known", F.lit(True)))
+    known = noc.select("NOC").distinct().withColumn("__known", F.lit(True))
     tagged = events.join(known, "NOC", "left")
     games_text = F.concat_ws(" ", F.col("Year").cast("string"), F.col("Season"))
     reason = (

@@ -1,12 +1,12 @@
 """Idempotent per-batch writes for ``foreachBatch`` sinks, without deleting anything.
 
 Each micro-batch writes its rows to a new folder
-``batch_id=<n>/attempt=<unique>``.  Spark's commit protocol only makes a
-folder's files visible when the write job commits, so a failed attempt leaves
-nothing behind that readers see.  A batch replayed after a failure writes a
-second attempt with the same rows (the offsets of a batch are fixed before it
-runs); readers keep one committed attempt per batch, so every batch counts
-exactly once.  The current state is the newest row per key over the log.
+``batch_id=<n>/attempt=<unique>``.  Spark marks the folder as complete after its
+last file has been moved there, so an attempt that a crash cut short has no mark
+and is never read, whatever files it left.  A batch replayed after a failure
+writes a second attempt with the same rows (the offsets of a batch are fixed
+before it runs); readers keep one complete attempt per batch, so every batch
+counts exactly once.  The current state is the newest row per key over the log.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.joins import lookup_join
-
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 
@@ -25,15 +23,25 @@ ATTEMPT_COLUMN = "attempt"
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch's rows to a new attempt folder of ``batch_id``."""
     attempt = f"a{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(
-        f"{path}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}")
+    (df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}"))
+
+
+def complete_attempts(spark, path: str) -> list[str]:
+    """The folder of one complete attempt for every batch of a log."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*/_SUCCESS")
+    store = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(str(found.getPath().getParent()) for found in store.globStatus(marks) or [])
+    return list({folder.rsplit("/", 1)[0]: folder for folder in folders}.values())
 
 
 def read_log(spark, path: str) -> DataFrame:
-    """All rows of a batch log, one committed attempt per batch, with ``batch_id``."""
-    log = spark.read.option("basePath", path).parquet(path)
-    chosen = log.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return lookup_join(log, chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
+    """All rows of a batch log, one complete attempt per batch, with ``batch_id``."""
+    reader = spark.read.option("basePath", path)
+    chosen = complete_attempts(spark, path)
+    log = reader.parquet(*chosen) if chosen else reader.parquet(path).where("false")
+    return log.drop(ATTEMPT_COLUMN)
 
 
 def latest_by_batch(log: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
