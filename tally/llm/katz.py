@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ CUT = 5
 #: Tokens of a block, unless one text has more.
 BLOCK_TOKENS = 5_000_000
 END = U64(0x5851F42D4C957F2D)
-HASHES, NUMBERS = pa.list_(pa.int64()), pa.list_(pa.int32())
+#: Bits of a hash that tell apart the words after one history.
+NEXT = U64((1 << 40) - 1)
+TOTALS = pa.list_(pa.int64())
 
 
 class Discounts:
@@ -132,12 +135,35 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield Block({name: batch.column(name)[i] for name in batch.schema.names})
 
 
-def _lists(schema: dict[str, pa.DataType], rows: list[list]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.values())], list(schema))
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers in compressed form: first the lowest byte of each, then the next one of each."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
-def _joined(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy()
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
+    """The numbers of each row."""
+    size = np.dtype(dtype).itemsize
+    return [np.frombuffer(zstandard.decompress(row.as_buffer()), np.uint8).reshape(size, -1).T.copy().view(dtype).ravel()
+            for row in column]
+
+
+def _requests(rows: list[tuple]) -> pa.RecordBatch:
+    """What a block asks each partition: ``(bucket, block, arrays by name)``."""
+    buckets, blocks, asked = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(buckets, pa.int32()), pa.array(blocks, pa.int64()),
+         *(pa.array([_packed(a[name]) for a in asked], pa.binary()) for name in asked[0])],
+        ["bucket", "block", *asked[0]])
+
+
+def _replies(table: pa.Table, answers: dict[str, list[np.ndarray]], totals: list[int]) -> pa.Table:
+    """A partition's answers to each block, and a last row with its totals."""
+    rows = table.num_rows
+    return pa.table({
+        "block": pa.array([*table.column("block").to_pylist(), -1]),
+        "bucket": pa.array([table.column("bucket")[0].as_py()] * (rows + 1), pa.int32()),
+        **{name: pa.array([*map(_packed, parts), None], pa.binary()) for name, parts in answers.items()},
+        "totals": pa.array([None] * rows + [totals], TOTALS)})
 
 
 def _split(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
@@ -158,40 +184,33 @@ def _answers(table: DataFrame, purpose: str) -> tuple[str, np.ndarray]:
     return path, np.array([r.n for r in totals], np.int64)
 
 
-def _answer(path: str, block: int, columns: list[str]) -> list[np.ndarray]:
+def _answer(path: str, block: int, columns: dict[str, type]) -> list[np.ndarray]:
     """The answers to one block in the order in which it asked."""
     store, folder = open_store(path)
     table = pq.read_table(f"{folder}/block={block}", filesystem=store, partitioning=None,
                           columns=["bucket", *columns]).sort_by("bucket")
-    return [_joined(table.column(c)) for c in columns]
+    return [np.concatenate(_unpacked(table.column(c), t)) for c, t in columns.items()]
 
 
 def count_words(blocks: DataFrame, buckets: int) -> tuple[str, int, int, WordModel]:
     """Counts of every block's words in the training texts, and the model of single words."""
-    ask = {"bucket": pa.int32(), "block": pa.int64(), "words": HASHES, "n": NUMBERS}
-
     def requests(batches):
         for block in _blocks(batches):
             n = np.bincount(block.places, block.train, len(block.words)).astype(np.int32)
             cuts = block.cuts(buckets)
-            yield _lists(ask, [[b, block.name, block.words[i:j].view(np.int64), n[i:j]]
-                               for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j])
+            yield _requests([(b, block.name, {"words": block.words[i:j], "n": n[i:j]})
+                             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j])
 
     def count(table: pa.Table) -> pa.Table:
-        words, place = np.unique(_joined(table.column("words")), return_inverse=True)
-        counts = np.bincount(place, _joined(table.column("n")), len(words)).astype(np.int64)
-        sizes = np.diff(table.column("words").combine_chunks().offsets.to_numpy())
-        found = _split(counts[place].astype(np.int32), sizes)
-        totals = [int(counts.sum()), int((counts > 0).sum()), *_count_of_counts(counts).tolist()]
-        bucket = table.column("bucket")[0].as_py()
-        return pa.table({"block": pa.array([*table.column("block").to_pylist(), -1]),
-                         "bucket": pa.array([bucket] * (len(found) + 1), pa.int32()),
-                         "counts": pa.array([*found, None], NUMBERS),
-                         "totals": pa.array([None] * len(found) + [totals], HASHES)})
+        asked = _unpacked(table.column("words"), U64)
+        words, place = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(place, np.concatenate(_unpacked(table.column("n"), np.int32)), len(words)).astype(np.int64)
+        return _replies(table, {"counts": _split(counts[place].astype(np.int32), [len(a) for a in asked])},
+                        [int(counts.sum()), int((counts > 0).sum()), *_count_of_counts(counts).tolist()])
     asked = blocks.select("block", "doc_id", "held_out", "size", "words", "places").mapInArrow(
-        requests, "bucket int, block long, words array<long>, n array<int>")
+        requests, "bucket int, block long, words binary, n binary")
     path, totals = _answers(asked.groupBy("bucket").applyInArrow(
-        count, "block long, bucket int, counts array<int>, totals array<long>"), "word-counts")
+        count, "block long, bucket int, counts binary, totals array<long>"), "word-counts")
     tokens, distinct = (int(x) for x in totals[:2]) if len(totals) else (0, 0)
     return path, tokens, distinct, WordModel(totals[2:] if len(totals) else np.zeros(CUT + 1, np.int64), tokens)
 
@@ -199,60 +218,54 @@ def count_words(blocks: DataFrame, buckets: int) -> tuple[str, int, int, WordMod
 def count_pairs(blocks: DataFrame, buckets: int, word_counts: str, model: WordModel) -> tuple[str, Discounts]:
     """How often every block's pairs occur in other blocks, and what each history's pairs hold.
 
-    Among the words after one history, 40 bits of the hash tell a word from others.
+    Among the words after one history, a word is known by its own count and 40 bits of its hash.
     """
-    ask = {"bucket": pa.int32(), "block": pa.int64(), "histories": HASHES, "degree": NUMBERS, "next": NUMBERS,
-           "next_more": pa.list_(pa.int8()), "next_count": NUMBERS, "n": NUMBERS}
-
     def requests(batches):
         for block in _blocks(batches):
-            count, = _answer(word_counts, block.name, ["counts"])
+            count, = _answer(word_counts, block.name, {"counts": np.int32})
             history, word, pair_of = block.pairs()
             n = np.bincount(pair_of, block.train, len(word)).astype(np.int32)
             degree = np.bincount(history, minlength=len(block.words)).astype(np.int32)
             starts = np.r_[0, np.cumsum(degree)]
             cuts = block.cuts(buckets)
+            rows = []
             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if i < j:
                     own = slice(starts[i], starts[j])
-                    after = block.words[word[own]]
-                    yield _lists(ask, [[b, block.name, block.words[i:j].view(np.int64), degree[i:j],
-                                        after.astype(np.uint32).view(np.int32),
-                                        (after >> U64(32)).astype(np.uint8).view(np.int8),
-                                        count[word[own]], n[own]]])
+                    rows.append((b, block.name, {
+                        "histories": block.words[i:j], "degree": degree[i:j],
+                        "next": block.words[word[own]] & NEXT, "next_count": count[word[own]],
+                        "n": n[own]}))
+            yield _requests(rows)
 
     def count(table: pa.Table) -> pa.Table:
-        histories, place = np.unique(_joined(table.column("histories")), return_inverse=True)
-        of = np.repeat(place, _joined(table.column("degree")))
-        after = (_joined(table.column("next")).view(np.uint32).astype(U64)
-                 | _joined(table.column("next_more")).view(np.uint8).astype(U64) << U64(32))
-        keys = mix(histories.view(U64)[of] * U64(0xC2B2AE3D27D4EB4F) + after)
+        asked, nexts = _unpacked(table.column("histories"), U64), _unpacked(table.column("next"), U64)
+        by_history, by_pair = [len(a) for a in asked], [len(a) for a in nexts]
+        degree, next_count, own = (np.concatenate(_unpacked(table.column(c), np.int32))
+                                   for c in ("degree", "next_count", "n"))
+        histories, place = np.unique(np.concatenate(asked), return_inverse=True)
+        of = np.repeat(place, degree)
+        after = np.concatenate(nexts) + (next_count.astype(U64) << U64(40))
+        keys = mix(histories[of] * U64(0xC2B2AE3D27D4EB4F) + after)
         _, first, pair = np.unique(keys, return_index=True, return_inverse=True)
-        own = _joined(table.column("n"))
         counts = np.bincount(pair, own, len(first)).astype(np.int64)
         seen = np.flatnonzero(counts)
         owner, held = of[first[seen]], counts[seen]
         size = len(histories)
         total = np.bincount(owner, held, size).astype(np.int64)
         few = np.stack([np.bincount(owner[held == r], minlength=size) for r in range(1, CUT + 1)], 1)
-        likely = np.bincount(owner, model.probability(_joined(table.column("next_count"))[first[seen]]), size)
-        by_history = np.diff(table.column("histories").combine_chunks().offsets.to_numpy())
-        by_pair = np.diff(table.column("next").combine_chunks().offsets.to_numpy())
-        rows = len(by_pair)
-        pad = lambda values, sizes: [*_split(values, sizes), None]
-        return pa.table({
-            "block": pa.array([*table.column("block").to_pylist(), -1]),
-            "bucket": pa.array([table.column("bucket")[0].as_py()] * (rows + 1), pa.int32()),
-            "elsewhere": pa.array(pad((counts[pair] - own).astype(np.int32), by_pair), NUMBERS),
-            "total": pa.array(pad(total[place].astype(np.int32), by_history), NUMBERS),
-            "few": pa.array(pad(few[place].astype(np.int32).ravel(), by_history * CUT), NUMBERS),
-            "likely": pa.array(pad(likely[place].astype(np.float32), by_history), pa.list_(pa.float32())),
-            "totals": pa.array([None] * rows + [[int(held.sum()), *_count_of_counts(held).tolist()]], HASHES)})
-    asked = blocks.mapInArrow(requests, "bucket int, block long, histories array<long>, degree array<int>, "
-                                        "next array<int>, next_more array<byte>, next_count array<int>, n array<int>")
+        likely = np.bincount(owner, model.probability(next_count[first[seen]]), size)
+        return _replies(table, {
+            "elsewhere": _split((counts[pair] - own).astype(np.int32), by_pair),
+            "total": _split(total[place].astype(np.int32), by_history),
+            "few": _split(few[place].astype(np.int32).ravel(), np.multiply(by_history, CUT)),
+            "likely": _split(likely[place].astype(np.float32), by_history),
+        }, [int(held.sum()), *_count_of_counts(held).tolist()])
+    asked = blocks.mapInArrow(requests, "bucket int, block long, histories binary, degree binary, next binary, "
+                                        "next_count binary, n binary")
     path, totals = _answers(asked.groupBy("bucket").applyInArrow(
-        count, "block long, bucket int, elsewhere array<int>, total array<int>, few array<int>, "
-               "likely array<float>, totals array<long>"), "pair-counts")
+        count, "block long, bucket int, elsewhere binary, total binary, few binary, likely binary, "
+               "totals array<long>"), "pair-counts")
     return path, Discounts(totals[1:], int(totals[0])) if len(totals) else Discounts(np.zeros(CUT + 1, np.int64), 0)
 
 
@@ -283,8 +296,10 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches):
         for block in _blocks(batches):
-            word_count, = _answer(word_counts, block.name, ["counts"])
-            elsewhere, total, few, likely = _answer(pair_counts, block.name, ["elsewhere", "total", "few", "likely"])
+            word_count, = _answer(word_counts, block.name, {"counts": np.int32})
+            elsewhere, total, few, likely = _answer(
+                pair_counts, block.name,
+                {"elsewhere": np.int32, "total": np.int32, "few": np.int32, "likely": np.float32})
             history, word, pair_of = block.pairs()
             count = elsewhere + np.bincount(pair_of, block.train, len(word)).astype(np.int64)
             by_pair = pair_log_probability(
