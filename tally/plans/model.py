@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.medals import is_medal
 from tally.plans.athletes import distinct_results
+from tally.session import stored
 from tally.sources import tables
 
 NUMERIC_FEATURES = ["Age", "Height", "Weight"]
@@ -76,21 +77,24 @@ def held_out_auc(model: PipelineModel, test: DataFrame) -> float:
 
 
 def held_out_flag(test_fraction: float, seed: int = 42):
-    """True for a stable pseudo-random ``test_fraction`` of the examples."""
-    h = F.xxhash64(F.lit(seed), "ID", "Games", "Event", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    """True for a stable pseudo-random ``test_fraction`` of the athletes, with all their entries."""
+    h = F.xxhash64(F.lit(seed), "ID")
     uniform = (F.abs(h.cast("double")) / F.lit(9.223372036854775807e18))
     return uniform < F.lit(test_fraction)
 
 
 def medal_winner_model(events: DataFrame, test_fraction: float = 0.2, seed: int = 42,
                        **params) -> DataFrame:
-    """Fit on a pseudo-random training share of the entries and score every entry.
+    """Fit on a pseudo-random training share of the athletes and score every entry.
 
     The output holds all entries with ``held_out`` marking those the model did
     not train on, so accuracy can be measured on them.  The share is drawn from
-    a hash of the entry, so it is the same on every run and partitioning.
+    a hash of the athlete's ID, so no athlete is on both sides and it is the same
+    on every run and partitioning.  The examples are written once, since every
+    fitting step reads them.
     """
-    examples = medal_examples(events).withColumn("held_out", held_out_flag(test_fraction, seed))
+    examples = stored(medal_examples(events).withColumn("held_out", held_out_flag(test_fraction, seed)),
+                      "medal-examples")
     model = fit_medal_model(examples.where(~F.col("held_out")), **params)
     scored = model.transform(examples)
     return scored.select("ID", "Games", "Event", "held_out", "label",

@@ -112,10 +112,11 @@ def ingest_athlete_csv(spark: SparkSession, landing_path: str, table_path: str,
 
     Files are read by position with the declared 16-column schema (quoted
     commas stay in their field, numbers that do not parse become null), header
-    lines are dropped, and nothing else changes.  Returns the written table.
+    lines are dropped, and nothing else changes.  Rows are brought together by
+    Games first, so that a Games gets few files.  Returns the written table.
     """
     rows = drop_header_rows(read_landed_athlete_csv(spark, landing_path), "ID")
-    rows.write.mode(mode).partitionBy("Games").parquet(table_path)
+    rows.hint("rebalance", "Games").write.mode(mode).partitionBy("Games").parquet(table_path)
     return read_ingested(spark, table_path)
 
 

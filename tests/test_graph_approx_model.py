@@ -115,6 +115,7 @@ def test_model_learns_planted_signal(spark):
     events = spark.createDataFrame(rows, LANDED_ATHLETE_EVENT_SCHEMA)
     scored = model.medal_winner_model(events)
     assert scored.count() == 3000
+    assert scored.groupBy("ID").agg(F.count_distinct("held_out").alias("sides")).where("sides > 1").isEmpty()
     test = scored.where("held_out").select("label", "medal_probability").collect()
     assert 400 < len(test) < 800
     pos = [r.medal_probability for r in test if r.label == 1.0]
