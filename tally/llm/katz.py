@@ -143,8 +143,8 @@ def _packed(values: np.ndarray) -> bytes:
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
     """The numbers of each row."""
     size = np.dtype(dtype).itemsize
-    return [np.frombuffer(zstandard.decompress(row.as_buffer()), np.uint8).reshape(size, -1).T.copy().view(dtype).ravel()
-            for row in column]
+    planes = (np.frombuffer(zstandard.decompress(row.as_buffer()), np.uint8).reshape(size, -1) for row in column)
+    return [p.T.copy().view(dtype).ravel() for p in planes]
 
 
 def _requests(rows: list[tuple]) -> pa.RecordBatch:
