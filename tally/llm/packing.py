@@ -17,7 +17,9 @@ their lengths alone:
 
 from __future__ import annotations
 
+import re
 import zlib
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tally.llm.bpe import byte_letters
 from tally.llm.text import map_batches
 from tally.session import stored
 
@@ -33,6 +36,9 @@ CLASSES = 512
 STEPS = 400
 #: Words whose ids a worker keeps; at the limit it starts again.
 KNOWN_WORDS = 300_000
+#: A word of Latin letters, with or without marks behind it, such as ``end.``
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+BYTE_LETTERS = dict(enumerate(byte_letters()))
 #: One kind of sequence: lengths with how often each occurs in it, and the number of such sequences.
 Run = tuple[tuple[tuple[int, int], ...], int]
 _loaded: dict[str, TokenIds] = {}
@@ -48,14 +54,30 @@ class TokenIds(dict):
         self.tokenizer.no_padding()
         apart = self.ids("ab") + self.ids("c,")
         self.by_word = apart == self.ids(" ab c,\n") == self.ids("ab\nc,")
+        self.pieces_apart = self.by_word and all(
+            self.ids(word + mark) == self.letter_ids(word) + (self.ids(mark) if mark else b"")
+            for word in ("A", "Abc", "QXZJ", "straightforwardly", "Éßÿ")
+            for mark in ("", *punctuation.replace("'", "")))
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def letter_ids(self, word: str) -> bytes:
+        """Ids of a word of letters, straight from the merges of a lower-case byte-level vocabulary."""
+        letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = found = self.ids(word)
+        parts = PLAIN_WORD.fullmatch(word) if self.pieces_apart else None
+        if not parts:
+            found = self.ids(word)
+        elif parts[2]:
+            found = self[parts[1]] + self[parts[2]]
+        else:
+            found = self.letter_ids(word)
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -107,6 +107,16 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(_empty(spark), path, 64, 1).count() == 0
 
 
+def test_token_ids_of_cached_words_equal_the_library():
+    path = bpe.vocabulary_file()
+    library, own = Tokenizer.from_file(path), packing.TokenIds(path)
+    assert own.pieces_apart
+    rng = random.Random(9)
+    for _ in range(3000):
+        text = "".join(rng.choices(list("abtheTHE' \n.,!<>|#$*-_éÉ\u0301½1") + ["'s", "n't", "<|endoftext|>"], k=20))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_uses_the_histogram_with_few_gaps():
     lengths = np.minimum(4096, np.random.default_rng(3).lognormal(6.5, 1, 20_000).astype(int) + 1)
     histogram = np.bincount(lengths, minlength=4097)
