@@ -13,7 +13,7 @@ Conventions shared by the jobs:
 * a medal is exactly ``Gold``, ``Silver`` or ``Bronze``; ``NA`` and null are none.
 
 Scale notes: every grouping is a map-side-combined hash aggregate, lookups are
-size-checked broadcasts, and windows run only over aggregated rows (at most one
+plain joins that the planner broadcasts while they are small, and windows run only over aggregated rows (at most one
 row per committee and Games), so a hot committee code never lands in one task.
 """
 
@@ -56,15 +56,19 @@ def distinct_results(events: DataFrame) -> DataFrame:
     return distinct_rows(results(events), ATHLETE_COLUMNS)
 
 
+def medal_count_rows(events: DataFrame, keep: list[str]) -> DataFrame:
+    """Result rows for medal counts: rows without a medal keep only the columns ``keep``."""
+    return results(events).select(*[F.col(c) if c in keep else F.when(is_medal(), F.col(c)).alias(c)
+                                    for c in ATHLETE_COLUMNS])
+
+
 def distinct_medal_rows(events: DataFrame, keep: list[str]) -> DataFrame:
-    """Distinct result rows for medal counts: rows without a medal keep only ``keep``.
+    """Distinct ``medal_count_rows``.
 
     About one row in ten carries a medal.  The others only show that a group
     exists, so they collapse to one row per group and task before the shuffle.
     """
-    rows = results(events)
-    return rows.select(*[F.col(c) if c in keep else F.when(is_medal(), F.col(c)).alias(c)
-                         for c in ATHLETE_COLUMNS]).distinct()
+    return medal_count_rows(events, keep).distinct()
 
 
 # --------------------------------------------------------------------- cleaning
@@ -477,14 +481,15 @@ def late_arrivals_per_games(events: DataFrame, lateness_days: int = 7) -> DataFr
     """Per Games: rows, rows arriving more than ``lateness_days`` after the first, arrival span.
 
     Two passes: a per-Games aggregate of first arrival (one row per Games),
-    joined back to count late rows.  No window over raw rows, so a large Games
-    is spread over many tasks.
+    joined back to count late rows.  The set of Games does not grow with the
+    rows, so the aggregate is broadcast and a large Games stays spread over many
+    tasks.
     """
     rows = results(events).select("Games", "loaded_at")
     span = rows.groupBy("Games").agg(
         F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"),
         F.count(F.lit(1)).alias("rows"))
-    late = (join_null_safe(rows, span.select("Games", "first_loaded"), ["Games"])
+    late = (join_null_safe(rows, F.broadcast(span.select("Games", "first_loaded")), ["Games"])
             .groupBy("Games").agg(F.count_if(
                 F.col("loaded_at") > F.col("first_loaded") + F.expr(
                     f"INTERVAL {int(lateness_days)} DAYS")).alias("late_rows")))

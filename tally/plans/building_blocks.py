@@ -161,10 +161,14 @@ FROM athlete_events {_NO_HEADER} AND Games IS NOT NULL AND NOC IS NOT NULL GROUP
 
 
 def attach_group_aggregate_job(spark, data_dir):
-    """Each row with its sport's oldest age attached (an aggregate joined back)."""
+    """Each row with its sport's oldest age attached (an aggregate joined back).
+
+    There is one aggregate row per sport, and the set of sports does not grow
+    with the rows, so it is broadcast and the rows stay where they are.
+    """
     events = _events(spark, data_dir).where(F.col("Sport").isNotNull())
     oldest = events.groupBy("Sport").agg(F.max("Age").alias("sport_max_age"))
-    return events.select("ID", "Sport", "Age").join(oldest, "Sport")
+    return events.select("ID", "Sport", "Age").join(F.broadcast(oldest), "Sport")
 
 
 ATTACH_GROUP_AGGREGATE_SQL = f"""

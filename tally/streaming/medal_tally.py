@@ -10,9 +10,9 @@ of the increments per (Games, NOC), one committed attempt per batch.
 
 The aggregate is combined in each task before its state shuffle, so a group
 of copies holding a large share of the rows costs one row per task.  Its
-state holds one entry per distinct result row, the price of counting re-sent
-rows once without a bound on how late they come; the RocksDB state store
-keeps it on executor disk.
+state holds one entry per distinct medal row, the price of counting re-sent
+rows once without a bound on how late they come, and one per (Games, NOC) for
+all rows without a medal; the RocksDB state store keeps it on executor disk.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.medals import medal_counts
-from tally.operators.cleaning import drop_header_rows
+from tally.plans.athletes import medal_count_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, LANDED_ATHLETE_EVENT_SCHEMA
 from tally.streaming.changelog import read_log, write_batch
 from tally.streaming.first_seen import first_sightings, row_sightings
@@ -41,8 +41,8 @@ def landed_athlete_stream(spark: SparkSession, landing_path: str, fmt: str = "pa
 
 
 def result_row_sightings(rows: DataFrame) -> DataFrame:
-    """Streaming aggregate over distinct result rows (header lines dropped)."""
-    return row_sightings(drop_header_rows(rows, "ID"), ATHLETE_COLUMNS)
+    """Streaming aggregate over distinct medal rows, and one row per (Games, NOC) for all others."""
+    return row_sightings(medal_count_rows(rows, TABLE_KEYS), ATHLETE_COLUMNS)
 
 
 def medal_increments(first_seen_rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.plans import athletes, catalogue, quality
 from tally.sources import tables
+from tally.sources.sinks import write_csv_quoted
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -58,10 +59,13 @@ def test_unmatched_codes_are_what_the_lookup_join_drops(spark, folder):
     assert entries == dropped
 
 
-def test_ingest_keeps_every_non_header_row(spark, folder):
+def test_ingest_keeps_every_non_header_row(spark, folder, tmp_path):
     raw = tables.athlete_events(spark, folder)
+    write_csv_quoted(raw, str(tmp_path / "landing"))
+    table = quality.ingest_athlete_csv(spark, str(tmp_path / "landing"), str(tmp_path / "table"))
     headers = raw.where(F.col("ID") == "ID").count()
-    assert athletes.results(raw).count() == raw.count() - headers
+    assert table.count() == raw.count() - headers
+    assert table.where(F.col("ID") == "ID").count() == 0
 
 
 def test_upsert_is_idempotent(spark, folder):

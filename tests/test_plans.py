@@ -62,6 +62,17 @@ def test_lookup_is_broadcast_and_filters_are_pushed(spark, sample_dirs):
     assert scan and all("Height" not in line and "Weight" not in line for line in scan)
 
 
+@pytest.mark.parametrize("job", [athletes.late_arrivals_per_games_job, building_blocks.attach_group_aggregate_job])
+def test_rows_are_not_shuffled_to_meet_their_group(spark, sample_dirs, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+        plan = _plan(job(spark, sample_dirs["sf0.01"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+
+
 @pytest.mark.parametrize("job", [athletes.top_female_teams_job, athletes.medal_rank_per_games_job,
                                  catalogue.top_genre_per_actor_job, catalogue.genre_pairs_job,
                                  athletes.late_arrivals_per_games_job])
