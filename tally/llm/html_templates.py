@@ -7,8 +7,10 @@ scripts, forms, menus, adverts, reader comments and the like.  The rest of the
 article, or of the body where no article is marked, is the main text.
 
 Pages with the same text count once, so copies of an article do not turn it into
-template.  Within an article only containers are deleted as template, never its
-paragraphs and headings, which several pages may quote.
+template.  A few different pages are enough on a host of any size.  Several pages may
+quote one passage, though: what recurs between an article's own text stays, unless a
+large share of the host's pages has it.  Within a marked article only containers are
+deleted as template, never its paragraphs and headings.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import hashlib
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +28,9 @@ from pyspark.sql import functions as F
 from tally.llm.text import map_batches
 from tally.session import stored
 
-#: A subtree is template if it is on so many pages of its host, and on this share of them.
+#: A subtree recurs if it is on so many different pages of its host.
 LEAST_PAGES = 5
+#: Between an article's own text, what recurs is template only on this share of the host's pages.
 CONTAINER_SHARE = 0.2
 PARAGRAPH_SHARE = 0.5
 
@@ -40,6 +44,7 @@ CONTAINERS = set("html body article main section div header footer nav aside ul
 #: Elements whose open predecessor of the same kind ends where they begin.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
           "tr": {"tr", "td", "th"}, "option": {"option"}}
+LISTS = {"table", "ul", "ol", "dl"}
 NEVER_TEXT = RAW | set("head nav footer aside form button select template svg canvas object audio video dialog menu "
                        "search math map".split())
 NEVER_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar "
@@ -147,10 +152,10 @@ def _digest(text: str) -> int:
 
 
 def subtrees(page: Page) -> dict[int, int]:
-    """Hash of each element subtree with text that could be template, by element number."""
+    """Hash of each element subtree with text that only its recurrence could show as template, by element number."""
     found = {}
     for i, e in enumerate(page.elements):
-        if e.tag in NEVER_TEXT & RAW or e.is_article or e.tag in ("html", "body", "head"):
+        if e.dropped or e.is_article or e.tag in ("html", "body", "head"):
             continue
         if e.tag in CONTAINERS or e.tag in PARAGRAPHS and not e.in_article:
             text = " ".join("".join(page.texts[e.start:e.end]).split())
@@ -159,13 +164,44 @@ def subtrees(page: Page) -> dict[int, int]:
     return found
 
 
-def main_text(page: Page, template: set[int]) -> str:
-    """Text of the article without template: white space folded, one line for each block."""
-    gone = {i for i, h in subtrees(page).items() if h in template} if template else set()
+def _own_spans(page: Page, recurring: dict[int, int]) -> list[tuple[int, int]]:
+    """Where each article's own text begins and ends.
+
+    Where no article is marked, it is the innermost element with most of the page's own text.
+    A list or table with own text belongs to it as a whole.
+    """
+    own = [len(text.strip()) for text in page.texts]
+    for i, e in enumerate(page.elements):
+        if e.dropped or i in recurring:
+            own[e.start:e.end] = [0] * (e.end - e.start)
+    before = [0, *accumulate(own)]
+    articles = [e for e in page.elements if e.is_article and not e.in_article and not e.dropped]
+    if not articles:
+        articles = [e for e in page.elements if e.tag in CONTAINERS and 2 * (before[e.end] - before[e.start]) > before[-1]][-1:]
+    spans = []
+    for start, end in [(e.start, e.end) for e in articles] or [(0, len(own))]:
+        places = [i for i in range(start, end) if own[i]]
+        if places:
+            whole = [e for e in page.elements if e.tag in LISTS and start <= e.start and e.end <= end
+                     and before[e.end] > before[e.start]]
+            spans.append((min([places[0], *(e.start for e in whole)]), max([places[-1] + 1, *(e.end for e in whole)])))
+    return spans
+
+
+def template_elements(page: Page, recurring: set[int], common: set[int]) -> set[int]:
+    """Numbers of the elements that are template, from the hashes that recur and those on a large share of pages."""
+    found = {i: h for i, h in subtrees(page).items() if h in recurring} if recurring else {}
+    spans = _own_spans(page, found) if found else []
+    return {i for i, h in found.items() if h in common or not any(
+        start <= page.elements[i].start and page.elements[i].end <= end for start, end in spans)}
+
+
+def main_text(page: Page, gone: set[int]) -> str:
+    """Text of the article without the elements ``gone``: white space folded, one line for each block."""
     marked = any(e.is_article and not e.dropped for e in page.elements)
     keep = [not marked] * len(page.texts)
-    for i, e in enumerate(page.elements):
-        if e.dropped or i in gone:
+    for e in page.elements:
+        if e.dropped:
             keep[e.start:e.end] = [False] * (e.end - e.start)
         elif marked and e.is_article and not e.in_article:
             keep[e.start:e.end] = [True] * (e.end - e.start)
@@ -175,6 +211,8 @@ def main_text(page: Page, template: set[int]) -> str:
         for e in only:
             inside[e.start:e.end] = [True] * (e.end - e.start)
         keep = [a and b for a, b in zip(keep, inside)]
+    for e in (page.elements[i] for i in gone):
+        keep[e.start:e.end] = [False] * (e.end - e.start)
     lines: dict[int, list[str]] = {}
     for text, block, kept in zip(page.texts, page.blocks, keep):
         if kept:
@@ -188,10 +226,9 @@ def _host(url):
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)``: hashes of the subtrees that recur on each host's pages.
+    """``(host, source, recurring, common)``: for each page with any, its subtrees that recur on its host.
 
-    One subtree needs a share of its host's pages, so a host's list is short
-    however many pages it has.
+    A large host has many of them, so each page gets only its own.
     """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, large, small = [], [], []
@@ -203,21 +240,26 @@ def site_templates(pages: DataFrame) -> DataFrame:
             small.append(sorted({h for i, h in found.items() if page.elements[i].tag in PARAGRAPHS}))
         hashes = pa.list_(pa.int64())
         return pa.RecordBatch.from_arrays(
-            [batch.column("host"), pa.array(keys), pa.array(large, hashes), pa.array(small, hashes)],
-            ["host", "page_key", "containers", "paragraphs"])
-
-    found = map_batches(pages.select("host", "html"), lambda: work,
-                        "host string, page_key long, containers array<long>, paragraphs array<long>")
-    different = stored(found.groupBy("host", "page_key").agg(
-        F.min_by(F.struct("containers", "paragraphs"), F.size("containers")).alias("s")), "page-subtrees")
+            [batch.column("host"), batch.column("source"), pa.array(keys), pa.array(large, hashes),
+             pa.array(small, hashes)], ["host", "source", "page_key", "containers", "paragraphs"])
+
+    found = stored(map_batches(
+        pages.select("host", "source", "html"), lambda: work,
+        "host string, source long, page_key long, containers array<long>, paragraphs array<long>"), "page-subtrees")
+    different = found.groupBy("host", "page_key").agg(
+        F.min_by(F.struct("containers", "paragraphs"), F.size("containers")).alias("s"))
     sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     counts = (different.select("host", F.explode(F.concat(
         F.transform("s.containers", lambda h: F.struct(h.alias("hash"), F.lit(CONTAINER_SHARE).alias("share"))),
         F.transform("s.paragraphs", lambda h: F.struct(h.alias("hash"), F.lit(PARAGRAPH_SHARE).alias("share")))))
         .alias("t")).groupBy("host", "t.hash", "t.share").agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= LEAST_PAGES))
-    return (counts.join(sizes, "host").where("n >= share * pages")
-            .groupBy("host").agg(F.collect_set("hash").alias("template")))
+    recurring = stored(counts.join(sizes, "host").groupBy("host", "hash").agg(
+        F.max(F.expr("n >= share * pages")).alias("common")), "recurring-subtrees")
+    return (found.select("host", "source", F.explode(F.concat("containers", "paragraphs")).alias("hash")).distinct()
+            .join(recurring, ["host", "hash"]).groupBy("host", "source")
+            .agg(F.collect_list("hash").alias("recurring"),
+                 F.collect_list(F.when(F.col("common"), F.col("hash"))).alias("common")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -226,14 +268,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null and empty pages have an empty text.  Pages without a readable url form a
     host of their own.  Repeated rows stay; further columns are ignored.
     """
-    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
+    rows = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"),
+                        F.xxhash64("html").alias("source"))
     templates = stored(site_templates(rows), "site-templates")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [main_text(parse(source or ""), set(template or ())) for source, template in
-                 zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
+        texts = []
+        for source, recurring, common in zip(*(batch.column(c).to_pylist() for c in ("html", "recurring", "common"))):
+            page = parse(source or "")
+            texts.append(main_text(page, template_elements(page, set(recurring or ()), set(common or ()))))
         return pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
              pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
-    return map_batches(rows.join(templates, "host", "left").select("page_id", "url", "html", "template"),
+    return map_batches(rows.join(templates, ["host", "source"], "left")
+                       .select("page_id", "url", "html", "recurring", "common"),
                        lambda: work, "page_id long, url string, text string, n_chars long")

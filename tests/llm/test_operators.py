@@ -170,6 +170,16 @@ def test_main_text_without_template(spark):
     assert texts == {i: f"Text no {i} & more\nSecond {i}" for i in range(9)} | {20: "", 21: "", 22: "T\nBody"}
 
 
+def test_template_on_a_small_share_of_a_large_host(spark):
+    page = "<html><body><div>{0}</div><div><p>Own {1}</p>{2}<p>More {1}</p></div><p>{3}</p></body></html>"
+    rows = [(i, f"http://h.example/{i}", page.format(*(("Our site", i, "<p>Quoted</p>", "All rights") if i < 6 else
+                                                       (f"Top {i}", i, "", f"End {i}")))) for i in range(60)]
+    found = html_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert texts == {i: f"Own {i}\nQuoted\nMore {i}" if i < 6 else f"Top {i}\nOwn {i}\nMore {i}\nEnd {i}"
+                     for i in range(60)}
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(0, 0.3, (300, 12)).round(1)
