@@ -1,9 +1,11 @@
 """Log probabilities of texts under a Katz backoff model of word pairs.
 
 The corpus is stored once as blocks of word numbers.  Counts live in tables
-partitioned by word.  A block asks each partition for the words and pairs it
-contains, each once, and gets their counts back, so what is shuffled follows the
-distinct words and pairs of a block, and no table has to fit into one task.
+partitioned by the hash of the whole word or pair, so the pairs that begin with a
+frequent word spread over all partitions.  A block asks each partition for the words
+and pairs it contains, each once, and gets their counts back.  One of the blocks with a
+pair adds it to the sums of its history; these partial sums, one for each history of
+a block, are added up in a second step.  No table and no history has to fit into one task.
 
 Counts up to ``CUT`` are discounted after Good and Turing.  What the pairs of a
 history leave over goes to the words not seen after it, in proportion to their
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,6 @@ CUT = 5
 #: Tokens of a block, unless one text has more.
 BLOCK_TOKENS = 5_000_000
 END = U64(0x5851F42D4C957F2D)
-#: Bits of a hash that tell apart the words after one history.
-NEXT = U64((1 << 40) - 1)
 TOTALS = pa.list_(pa.int64())
 
 
@@ -99,8 +100,24 @@ def corpus_blocks(docs: DataFrame) -> DataFrame:
                                 "words array<long>, places array<int>")
 
 
+@dataclass
+class Sequences:
+    """The distinct word sequences of one length in a block, ordered by hash.
+
+    ``of`` is each token's sequence, the one that ends with it, or -1 where its text has
+    not so many words before it.  ``history`` and ``shorter`` are places among the
+    sequences one word shorter: without the last and without the first word.
+    """
+
+    keys: np.ndarray
+    of: np.ndarray
+    n: np.ndarray
+    history: np.ndarray | None = None
+    shorter: np.ndarray | None = None
+
+
 class Block:
-    """One block with its tokens, and the pairs in it, each once, ordered by history."""
+    """One block with its tokens, and the word sequences in it, each once."""
 
     def __init__(self, row: dict):
         get = lambda name: row[name].values.to_numpy(zero_copy_only=False)
@@ -109,24 +126,33 @@ class Block:
         self.words, self.places = get("words").view(U64), get("places")
         self.train = np.repeat(~self.held.astype(bool), self.size)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """History and word of each distinct pair, and each token's pair; a text follows an end."""
-        codes = np.empty(len(self.places), np.int64)
-        codes[1:] = self.places[:-1]
-        codes[np.cumsum(self.size) - self.size] = np.searchsorted(self.words, END)
-        codes *= len(self.words)
-        codes += self.places
-        order = np.argsort(codes)
-        codes = codes[order]
-        fresh = np.r_[True, codes[1:] != codes[:-1]]
-        pair_of = np.empty(len(codes), np.int32)
-        pair_of[order] = np.cumsum(fresh, dtype=np.int32) - 1
-        return *np.divmod(codes[fresh], len(self.words)), pair_of
-
-    def cuts(self, buckets: int) -> np.ndarray:
-        """Where the words of each partition begin: partitions are ranges of hashes."""
-        bucket = (self.words >> U64(32)) * U64(buckets) >> U64(32)
-        return np.searchsorted(bucket, np.arange(buckets + 1, dtype=U64))
+    def sequences(self, longest: int) -> list[Sequences]:
+        """Single words, pairs and so on; a text follows an end."""
+        found = [Sequences(self.words, self.places, np.bincount(self.places, self.train, len(self.words)).astype(np.int32))]
+        while len(found) < longest:
+            last = found[-1]
+            history = np.empty(len(self.places), np.int32)
+            history[1:] = last.of[:-1]
+            history[np.cumsum(self.size) - self.size] = np.searchsorted(self.words, END) if len(found) == 1 else -1
+            at = np.flatnonzero(history >= 0)
+            history = history[at]
+            keys = mix(last.keys[history] * U64(0xC2B2AE3D27D4EB4F) + self.words[self.places[at]])
+            order = np.argsort(keys)
+            keys = keys[order]
+            fresh = np.ones(len(keys), bool)
+            fresh[1:] = keys[1:] != keys[:-1]
+            of = np.full(len(self.places), -1, np.int32)
+            of[at[order]] = np.cumsum(fresh, dtype=np.int32) - 1
+            first = order[fresh]
+            n = np.bincount(of[at], self.train[at], len(first)).astype(np.int32)
+            found.append(Sequences(keys[fresh], of, n, history[first], last.of[at[first]]))
+        return found
+
+
+def partition_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where the sorted hashes of each partition begin: partitions are ranges of hashes."""
+    bucket = (keys >> U64(32)) * U64(buckets) >> U64(32)
+    return np.searchsorted(bucket, np.arange(buckets + 1, dtype=U64))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -147,13 +173,21 @@ def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
     return [p.T.copy().view(dtype).ravel() for p in planes]
 
 
-def _requests(rows: list[tuple]) -> pa.RecordBatch:
-    """What a block asks each partition: ``(bucket, block, arrays by name)``."""
-    buckets, blocks, asked = zip(*rows)
+def _requests(block: Block, buckets: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """What a block asks each partition: sorted hashes, as steps from one to the next, and values of each."""
+    cuts = partition_bounds(keys, buckets)
+    parts = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
     return pa.RecordBatch.from_arrays(
-        [pa.array(buckets, pa.int32()), pa.array(blocks, pa.int64()),
-         *(pa.array([_packed(a[name]) for a in asked], pa.binary()) for name in asked[0])],
-        ["bucket", "block", *asked[0]])
+        [pa.array([b for b, _ in parts], pa.int32()), pa.array([block.name] * len(parts), pa.int64()),
+         pa.array([_packed(np.diff(keys[own], prepend=U64(0))) for _, own in parts], pa.binary()),
+         *(pa.array([_packed(v[own].ravel()) for _, own in parts], pa.binary()) for v in values.values())],
+        ["bucket", "block", "keys", *values])
+
+
+def _asked(table: pa.Table) -> tuple[list[int], np.ndarray]:
+    """How many hashes each block asks a partition for, and all of them."""
+    keys = [np.cumsum(steps, dtype=U64) for steps in _unpacked(table.column("keys"), U64)]
+    return [len(k) for k in keys], np.concatenate(keys)
 
 
 def _replies(table: pa.Table, answers: dict[str, list[np.ndarray]], totals: list[int]) -> pa.Table:
@@ -192,81 +226,92 @@ def _answer(path: str, block: int, columns: dict[str, type]) -> list[np.ndarray]
     return [np.concatenate(_unpacked(table.column(c), t)) for c, t in columns.items()]
 
 
-def count_words(blocks: DataFrame, buckets: int) -> tuple[str, int, int, WordModel]:
-    """Counts of every block's words in the training texts, and the model of single words."""
+def count_sequences(blocks: DataFrame, buckets: int, length: int) -> tuple[str, np.ndarray]:
+    """Counts of every block's sequences of one length in the training texts.
+
+    Of the blocks with a sequence, one is told that it is the ``first``.  The totals are
+    tokens, distinct sequences and how many have each small count.
+    """
     def requests(batches):
         for block in _blocks(batches):
-            n = np.bincount(block.places, block.train, len(block.words)).astype(np.int32)
-            cuts = block.cuts(buckets)
-            yield _requests([(b, block.name, {"words": block.words[i:j], "n": n[i:j]})
-                             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j])
+            own = block.sequences(length)[-1]
+            yield _requests(block, buckets, own.keys, n=own.n)
 
     def count(table: pa.Table) -> pa.Table:
-        asked = _unpacked(table.column("words"), U64)
-        words, place = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(place, np.concatenate(_unpacked(table.column("n"), np.int32)), len(words)).astype(np.int64)
-        return _replies(table, {"counts": _split(counts[place].astype(np.int32), [len(a) for a in asked])},
+        sizes, keys = _asked(table)
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        counts = np.bincount(place, np.concatenate(_unpacked(table.column("n"), np.int32)), len(keys)).astype(np.int64)
+        is_first = np.zeros(len(place), np.uint8)
+        is_first[first] = 1
+        return _replies(table, {"counts": _split(counts[place].astype(np.int32), sizes), "first": _split(is_first, sizes)},
                         [int(counts.sum()), int((counts > 0).sum()), *_count_of_counts(counts).tolist()])
-    asked = blocks.select("block", "doc_id", "held_out", "size", "words", "places").mapInArrow(
-        requests, "bucket int, block long, words binary, n binary")
-    path, totals = _answers(asked.groupBy("bucket").applyInArrow(
-        count, "block long, bucket int, counts binary, totals array<long>"), "word-counts")
-    tokens, distinct = (int(x) for x in totals[:2]) if len(totals) else (0, 0)
-    return path, tokens, distinct, WordModel(totals[2:] if len(totals) else np.zeros(CUT + 1, np.int64), tokens)
-
-
-def count_pairs(blocks: DataFrame, buckets: int, word_counts: str, model: WordModel) -> tuple[str, Discounts]:
-    """How often every block's pairs occur in other blocks, and what each history's pairs hold.
-
-    Among the words after one history, a word is known by its own count and 40 bits of its hash.
-    """
+    path, totals = _answers(
+        blocks.mapInArrow(requests, "bucket int, block long, keys binary, n binary").groupBy("bucket").applyInArrow(
+            count, "block long, bucket int, counts binary, first binary, totals array<long>"), "sequence-counts")
+    return path, totals if len(totals) else np.zeros(CUT + 3, np.int64)
+
+
+def add_histories(table: pa.Table) -> pa.Table:
+    """Add up what the blocks know of each history, and tell each block the sums."""
+    sizes, keys = _asked(table)
+    keys, place = np.unique(keys, return_inverse=True)
+    total, likely = (np.bincount(place, np.concatenate(_unpacked(table.column(c), t)), len(keys))[place]
+                     for c, t in (("total", np.int32), ("likely", np.float32)))
+    few = np.concatenate(_unpacked(table.column("few"), np.int32)).reshape(-1, CUT)
+    few = np.stack([np.bincount(place, f, len(keys))[place] for f in few.T], 1)
+    return _replies(table, {
+        "total": _split(total.astype(np.int32), sizes),
+        "few": _split(few.astype(np.int32).ravel(), np.multiply(sizes, CUT)),
+        "likely": _split(likely.astype(np.float32), sizes)}, [])
+
+
+@dataclass
+class Model:
+    """The single words, and for each greater length the paths of counts and histories and the discounts."""
+
+    words: WordModel
+    word_counts: str
+    longer: list[tuple[str, str, Discounts]]
+
+    def log_probabilities(self, block: Block, sequences: list[Sequences]) -> list[np.ndarray]:
+        """log10 P(last word | words before it) of every sequence, by length."""
+        count, = _answer(self.word_counts, block.name, {"counts": np.int32})
+        logs = [np.log10(self.words.probability(count))]
+        for own, (counts, histories, discounts) in zip(sequences[1:], self.longer):
+            count, = _answer(counts, block.name, {"counts": np.int32}) if len(own.keys) else [own.n]
+            total, few, likely = _answer(histories, block.name,
+                                         {"total": np.int32, "few": np.int32, "likely": np.float32})
+            few, found = few.reshape(-1, CUT), np.empty(len(count))
+            for i in range(0, len(count), 1 << 20):
+                part = slice(i, i + (1 << 20))
+                h = own.history[part]
+                found[part] = pair_log_probability(count[part], total[h], few[h], likely[h],
+                                                   10 ** logs[-1][own.shorter[part]], discounts)
+            logs.append(found)
+        return logs
+
+
+def sum_histories(blocks: DataFrame, buckets: int, length: int, counts: str, model: Model) -> str:
+    """What follows each history in the training texts, for the sequences of one length."""
     def requests(batches):
         for block in _blocks(batches):
-            count, = _answer(word_counts, block.name, {"counts": np.int32})
-            history, word, pair_of = block.pairs()
-            n = np.bincount(pair_of, block.train, len(word)).astype(np.int32)
-            degree = np.bincount(history, minlength=len(block.words)).astype(np.int32)
-            starts = np.r_[0, np.cumsum(degree)]
-            cuts = block.cuts(buckets)
-            rows = []
-            for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-                if i < j:
-                    own = slice(starts[i], starts[j])
-                    rows.append((b, block.name, {
-                        "histories": block.words[i:j], "degree": degree[i:j],
-                        "next": block.words[word[own]] & NEXT, "next_count": count[word[own]],
-                        "n": n[own]}))
-            yield _requests(rows)
-
-    def count(table: pa.Table) -> pa.Table:
-        asked, nexts = _unpacked(table.column("histories"), U64), _unpacked(table.column("next"), U64)
-        by_history, by_pair = [len(a) for a in asked], [len(a) for a in nexts]
-        degree, next_count, own = (np.concatenate(_unpacked(table.column(c), np.int32))
-                                   for c in ("degree", "next_count", "n"))
-        histories, place = np.unique(np.concatenate(asked), return_inverse=True)
-        of = np.repeat(place, degree)
-        after = np.concatenate(nexts) + (next_count.astype(U64) << U64(40))
-        keys = mix(histories[of] * U64(0xC2B2AE3D27D4EB4F) + after)
-        _, first, pair = np.unique(keys, return_index=True, return_inverse=True)
-        counts = np.bincount(pair, own, len(first)).astype(np.int64)
-        seen = np.flatnonzero(counts)
-        owner, held = of[first[seen]], counts[seen]
-        size = len(histories)
-        total = np.bincount(owner, held, size).astype(np.int64)
-        few = np.stack([np.bincount(owner[held == r], minlength=size) for r in range(1, CUT + 1)], 1)
-        likely = np.bincount(owner, model.probability(next_count[first[seen]]), size)
-        return _replies(table, {
-            "elsewhere": _split((counts[pair] - own).astype(np.int32), by_pair),
-            "total": _split(total[place].astype(np.int32), by_history),
-            "few": _split(few[place].astype(np.int32).ravel(), np.multiply(by_history, CUT)),
-            "likely": _split(likely[place].astype(np.float32), by_history),
-        }, [int(held.sum()), *_count_of_counts(held).tolist()])
-    asked = blocks.mapInArrow(requests, "bucket int, block long, histories binary, degree binary, next binary, "
-                                        "next_count binary, n binary")
-    path, totals = _answers(asked.groupBy("bucket").applyInArrow(
-        count, "block long, bucket int, elsewhere binary, total binary, few binary, likely binary, "
-               "totals array<long>"), "pair-counts")
-    return path, Discounts(totals[1:], int(totals[0])) if len(totals) else Discounts(np.zeros(CUT + 1, np.int64), 0)
+            sequences = block.sequences(length)
+            own, size = sequences[-1], len(sequences[-2].keys)
+            count, first = (_answer(counts, block.name, {"counts": np.int32, "first": np.uint8}) if len(own.keys)
+                            else (own.n, own.n))
+            mine = np.flatnonzero(first.astype(bool) & (count > 0))
+            history, held = own.history[mine], count[mine]
+            shorter = 10 ** model.log_probabilities(block, sequences[:-1])[-1]
+            yield _requests(
+                block, buckets, sequences[-2].keys,
+                total=np.bincount(own.history, own.n, size).astype(np.int32),
+                few=np.stack([np.bincount(history[held == r], minlength=size) for r in range(1, CUT + 1)], 1).astype(np.int32),
+                likely=np.bincount(history, shorter[own.shorter[mine]], size).astype(np.float32))
+    return _answers(blocks.mapInArrow(
+        requests, "bucket int, block long, keys binary, total binary, few binary, likely binary")
+        .groupBy("bucket").applyInArrow(
+            add_histories, "block long, bucket int, total binary, few binary, likely binary, totals array<long>"),
+        "histories")[0]
 
 
 def pair_log_probability(count, total, few, likely, word_probability, discounts: Discounts) -> np.ndarray:
@@ -291,24 +336,26 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = stored(corpus_blocks(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))),
                     "corpus-blocks", compression="zstd")
-    word_counts, tokens, distinct, words = count_words(blocks, buckets)
-    pair_counts, discounts = count_pairs(blocks, buckets, word_counts, words)
+    word_counts, totals = count_sequences(blocks, buckets, 1)
+    tokens, distinct = (int(n) for n in totals[:2])
+    model = Model(WordModel(totals[2:], tokens), word_counts, [])
+    for length in range(2, 3):
+        counts, totals = count_sequences(blocks, buckets, length)
+        histories = sum_histories(blocks, buckets, length, counts, model)
+        model = Model(model.words, word_counts, [*model.longer, (counts, histories, Discounts(totals[2:], int(totals[0])))])
 
     def score(batches):
         for block in _blocks(batches):
             word_count, = _answer(word_counts, block.name, {"counts": np.int32})
-            elsewhere, total, few, likely = _answer(
-                pair_counts, block.name,
-                {"elsewhere": np.int32, "total": np.int32, "few": np.int32, "likely": np.float32})
-            history, word, pair_of = block.pairs()
-            count = elsewhere + np.bincount(pair_of, block.train, len(word)).astype(np.int64)
-            by_pair = pair_log_probability(
-                count, total[history], few.reshape(-1, CUT)[history], likely[history],
-                words.probability(word_count[word]), discounts)
+            sequences = block.sequences(2)
+            by_token = np.empty(len(block.places))
+            for own, logs in zip(sequences, model.log_probabilities(block, sequences)):
+                known = own.of >= 0
+                by_token[known] = logs[own.of[known]]
             base = np.log10((word_count + 1) / (tokens + distinct + 1))
             start = np.cumsum(block.size) - block.size
             sums = [np.add.reduceat(x, start) for x in
-                    ((word_count > 0)[block.places].astype(np.int64), base[block.places], by_pair[pair_of])]
+                    ((word_count > 0)[block.places].astype(np.int64), base[block.places], by_token)]
             yield pa.RecordBatch.from_arrays(
                 [block.ids, pa.array(block.held.astype(bool)), pa.array(block.size), pa.array(sums[0]),
                  pa.array(np.full(len(start), tokens, np.int64)), pa.array(sums[1]), pa.array(sums[2])],

@@ -6,11 +6,13 @@ All texts, pages, labels and vectors here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -214,6 +216,49 @@ def test_log_probabilities_are_normalised_and_beat_single_words(spark):
     assert katz.log_probabilities(_empty(spark), held).count() == 0
 
 
+def _expected_scores(texts, held, longest):
+    """The backoff model by its definition, with counts in dictionaries."""
+    tokens = [["", *(t or "").lower().split(), ""] for t in texts]
+    counts = [Counter(tuple(t[i - k + 1:i + 1]) for t, h in zip(tokens, held) if not h
+                      for i in range(max(1, k - 1), len(t))) for k in range(1, longest + 1)]
+    levels = [(katz.WordModel if k == 0 else katz.Discounts)(
+        np.array([sum(n == r for n in c.values()) for r in range(1, katz.CUT + 2)]), sum(c.values()))
+        for k, c in enumerate(counts)]
+
+    @functools.cache
+    def probability(words):
+        k = len(words) - 1
+        if not k:
+            return float(levels[0].probability(np.array([counts[0][words]]))[0])
+        after = {w[-1]: n for w, n in counts[k].items() if w[:-1] == words[:-1]}
+        total = sum(after.values())
+        if words[-1] in after:
+            return float(levels[k].kept(np.array([after[words[-1]]]))[0]) / (total + 1)
+        left = 1 + sum(n - float(levels[k].kept(np.array([n]))[0]) for n in after.values())
+        seen = sum(probability((*words[1:-1], w)) for w in after)
+        return probability(words[1:]) * (left / (total + 1) / (1 - seen) if total else 1)
+    return [sum(math.log10(probability(tuple(t[max(0, i - longest + 1):i + 1]))) for i in range(1, len(t)))
+            for t in tokens]
+
+
+def test_log_probabilities_match_the_definition(spark):
+    rng = random.Random(16)
+    texts = [None, "", "one", *(_text(rng, rng.randrange(1, 12)) for _ in range(60))]
+    found = katz.log_probabilities(_docs(spark, texts).repartition(3), F.col("doc_id") % 5 == 2).collect()
+    expected = _expected_scores(texts, [i % 5 == 2 for i in range(len(texts))], 2)
+    assert [r.score for r in sorted(found)] == pytest.approx(expected, rel=1e-5)
+
+
+def test_pairs_after_a_frequent_word_spread_over_partitions(spark):
+    docs = _docs(spark, [" ".join(f"the w{i}" for i in range(400))]).withColumn("held_out", F.lit(False))
+    batch = katz.corpus_blocks(docs.select("doc_id", "text", "held_out")).toArrow().to_batches()[0]
+    block = katz.Block({name: batch.column(name)[0] for name in batch.schema.names})
+    pairs = block.sequences(2)[1]
+    the = np.bincount(pairs.history).argmax()
+    partition = np.searchsorted(katz.partition_bounds(pairs.keys, 8), np.flatnonzero(pairs.history == the), "right")
+    assert len(partition) == 400 and np.bincount(partition).max() < 100
+
+
 def test_backoff_weights_make_the_sum_one():
     counts = np.array([0, 0, 1, 2, 9, 30])
     words = katz.WordModel(np.bincount(counts[counts > 0], minlength=7)[1:7], int(counts.sum()))
