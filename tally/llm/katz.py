@@ -243,7 +243,7 @@ def count_sequences(blocks: DataFrame, buckets: int, length: int) -> tuple[str,
         counts = np.bincount(place, np.concatenate(_unpacked(table.column("n"), np.int32)), len(keys)).astype(np.int64)
         is_first = np.zeros(len(place), np.uint8)
         is_first[first] = 1
-        return _replies(table, {"counts": _split(counts[place].astype(np.int32), sizes), "first": _split(is_first, sizes)},
+        return _replies(table, {"counts": _split(counts[place], sizes), "first": _split(is_first, sizes)},
                         [int(counts.sum()), int((counts > 0).sum()), *_count_of_counts(counts).tolist()])
     path, totals = _answers(
         blocks.mapInArrow(requests, "bucket int, block long, keys binary, n binary").groupBy("bucket").applyInArrow(
@@ -256,13 +256,13 @@ def add_histories(table: pa.Table) -> pa.Table:
     sizes, keys = _asked(table)
     keys, place = np.unique(keys, return_inverse=True)
     total, likely = (np.bincount(place, np.concatenate(_unpacked(table.column(c), t)), len(keys))[place]
-                     for c, t in (("total", np.int32), ("likely", np.float32)))
+                     for c, t in (("total", np.int64), ("likely", np.float64)))
     few = np.concatenate(_unpacked(table.column("few"), np.int32)).reshape(-1, CUT)
     few = np.stack([np.bincount(place, f, len(keys))[place] for f in few.T], 1)
     return _replies(table, {
-        "total": _split(total.astype(np.int32), sizes),
+        "total": _split(total.astype(np.int64), sizes),
         "few": _split(few.astype(np.int32).ravel(), np.multiply(sizes, CUT)),
-        "likely": _split(likely.astype(np.float32), sizes)}, [])
+        "likely": _split(likely, sizes)}, [])
 
 
 @dataclass
@@ -275,12 +275,12 @@ class Model:
 
     def log_probabilities(self, block: Block, sequences: list[Sequences]) -> list[np.ndarray]:
         """log10 P(last word | words before it) of every sequence, by length."""
-        count, = _answer(self.word_counts, block.name, {"counts": np.int32})
+        count, = _answer(self.word_counts, block.name, {"counts": np.int64})
         logs = [np.log10(self.words.probability(count))]
         for own, (counts, histories, discounts) in zip(sequences[1:], self.longer):
-            count, = _answer(counts, block.name, {"counts": np.int32}) if len(own.keys) else [own.n]
+            count, = _answer(counts, block.name, {"counts": np.int64}) if len(own.keys) else [own.n]
             total, few, likely = _answer(histories, block.name,
-                                         {"total": np.int32, "few": np.int32, "likely": np.float32})
+                                         {"total": np.int64, "few": np.int32, "likely": np.float64})
             few, found = few.reshape(-1, CUT), np.empty(len(count))
             for i in range(0, len(count), 1 << 20):
                 part = slice(i, i + (1 << 20))
@@ -297,16 +297,16 @@ def sum_histories(blocks: DataFrame, buckets: int, length: int, counts: str, mod
         for block in _blocks(batches):
             sequences = block.sequences(length)
             own, size = sequences[-1], len(sequences[-2].keys)
-            count, first = (_answer(counts, block.name, {"counts": np.int32, "first": np.uint8}) if len(own.keys)
+            count, first = (_answer(counts, block.name, {"counts": np.int64, "first": np.uint8}) if len(own.keys)
                             else (own.n, own.n))
             mine = np.flatnonzero(first.astype(bool) & (count > 0))
             history, held = own.history[mine], count[mine]
             shorter = 10 ** model.log_probabilities(block, sequences[:-1])[-1]
             yield _requests(
                 block, buckets, sequences[-2].keys,
-                total=np.bincount(own.history, own.n, size).astype(np.int32),
+                total=np.bincount(own.history, own.n, size).astype(np.int64),
                 few=np.stack([np.bincount(history[held == r], minlength=size) for r in range(1, CUT + 1)], 1).astype(np.int32),
-                likely=np.bincount(history, shorter[own.shorter[mine]], size).astype(np.float32))
+                likely=np.bincount(history, shorter[own.shorter[mine]], size))
     return _answers(blocks.mapInArrow(
         requests, "bucket int, block long, keys binary, total binary, few binary, likely binary")
         .groupBy("bucket").applyInArrow(
@@ -346,7 +346,7 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches):
         for block in _blocks(batches):
-            word_count, = _answer(word_counts, block.name, {"counts": np.int32})
+            word_count, = _answer(word_counts, block.name, {"counts": np.int64})
             sequences = block.sequences(2)
             by_token = np.empty(len(block.places))
             for own, logs in zip(sequences, model.log_probabilities(block, sequences)):

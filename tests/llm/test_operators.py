@@ -13,8 +13,10 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -246,7 +248,7 @@ def test_log_probabilities_match_the_definition(spark):
     texts = [None, "", "one", *(_text(rng, rng.randrange(1, 12)) for _ in range(60))]
     found = katz.log_probabilities(_docs(spark, texts).repartition(3), F.col("doc_id") % 5 == 2).collect()
     expected = _expected_scores(texts, [i % 5 == 2 for i in range(len(texts))], 2)
-    assert [r.score for r in sorted(found)] == pytest.approx(expected, rel=1e-5)
+    assert [r.score for r in sorted(found)] == pytest.approx(expected, rel=1e-11)
 
 
 def test_pairs_after_a_frequent_word_spread_over_partitions(spark):
@@ -259,6 +261,14 @@ def test_pairs_after_a_frequent_word_spread_over_partitions(spark):
     assert len(partition) == 400 and np.bincount(partition).max() < 100
 
 
+def test_sums_of_a_frequent_history_are_exact():
+    ask = [katz._requests(SimpleNamespace(name=name), 1, np.array([5], np.uint64), total=np.array([2_000_000_000]),
+                          few=np.zeros((1, katz.CUT), np.int32), likely=np.array([0.499999999])) for name in (1, 2)]
+    sums = katz.add_histories(pa.Table.from_batches(ask)).slice(0, 2)
+    assert [int(x[0]) for x in katz._unpacked(sums.column("total"), np.int64)] == [4_000_000_000] * 2
+    assert [x[0] for x in katz._unpacked(sums.column("likely"), np.float64)] == pytest.approx([0.999999998] * 2, rel=1e-15)
+
+
 def test_backoff_weights_make_the_sum_one():
     counts = np.array([0, 0, 1, 2, 9, 30])
     words = katz.WordModel(np.bincount(counts[counts > 0], minlength=7)[1:7], int(counts.sum()))
