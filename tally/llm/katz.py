@@ -1,15 +1,15 @@
-"""Log probabilities of texts under a Katz backoff model of word pairs.
+"""Log probabilities of texts under a Katz backoff model of word sequences.
 
 The corpus is stored once as blocks of word numbers.  Counts live in tables
-partitioned by the hash of the whole word or pair, so the pairs that begin with a
-frequent word spread over all partitions.  A block asks each partition for the words
-and pairs it contains, each once, and gets their counts back.  One of the blocks with a
-pair adds it to the sums of its history; these partial sums, one for each history of
+partitioned by the hash of the whole sequence, so those that begin with a frequent
+word spread over all partitions.  A block asks each partition for the sequences it
+contains, each once, and gets their counts back.  One of the blocks with a sequence
+adds it to the sums of its history, the words before the last; these partial sums, one for each history of
 a block, are added up in a second step.  No table and no history has to fit into one task.
 
-Counts up to ``CUT`` are discounted after Good and Turing.  What the pairs of a
+Counts up to ``CUT`` are discounted after Good and Turing.  What the sequences of a
 history leave over goes to the words not seen after it, in proportion to their
-own probability; the backoff weight makes the sum exactly one.  Words never seen
+probability after the history without its first word, and so on down to single words; the backoff weight makes the sum exactly one.  Words never seen
 in training are one class of their own.
 """
 
@@ -315,19 +315,21 @@ def sum_histories(blocks: DataFrame, buckets: int, length: int, counts: str, mod
 
 
 def pair_log_probability(count, total, few, likely, word_probability, discounts: Discounts) -> np.ndarray:
-    """log10 P(word | history): the discounted pair if it was seen, else the weighted single word.
+    """log10 P(word | history): the discounted sequence if it was seen, else the weighted shorter one.
 
     ``total``, ``few`` and ``likely`` describe the history: its training tokens, its
-    pairs with each small count, and the single-word probability of its seen words.
+    sequences with each small count, and the probability of its seen words after the
+    shorter history; ``word_probability`` is that of the word itself.
     """
     left = (1 + few @ discounts.freed) / (total + 1)
     weight = np.where(total > 0, left / (1 - likely), 1.0)
     return np.log10(np.where(count > 0, discounts.kept(count) / (total + 1), weight * word_probability))
 
 
-def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
+def log_probabilities(docs: DataFrame, held_out: Column, longest: int = 3) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` by a model of the rows that are not ``held_out``.
 
+    The model counts sequences of up to ``longest`` words, two at least.
     Null and empty texts are one token, the end.  Rows for which ``held_out`` is null
     are trained on.  Repeated rows count and are scored as often as they occur.
     Without training texts every word is unknown.  Further columns are ignored.
@@ -339,7 +341,7 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     word_counts, totals = count_sequences(blocks, buckets, 1)
     tokens, distinct = (int(n) for n in totals[:2])
     model = Model(WordModel(totals[2:], tokens), word_counts, [])
-    for length in range(2, 3):
+    for length in range(2, longest + 1):
         counts, totals = count_sequences(blocks, buckets, length)
         histories = sum_histories(blocks, buckets, length, counts, model)
         model = Model(model.words, word_counts, [*model.longer, (counts, histories, Discounts(totals[2:], int(totals[0])))])
@@ -347,7 +349,7 @@ def log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches):
         for block in _blocks(batches):
             word_count, = _answer(word_counts, block.name, {"counts": np.int64})
-            sequences = block.sequences(2)
+            sequences = block.sequences(longest)
             by_token = np.empty(len(block.places))
             for own, logs in zip(sequences, model.log_probabilities(block, sequences)):
                 known = own.of >= 0

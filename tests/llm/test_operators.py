@@ -243,11 +243,12 @@ def _expected_scores(texts, held, longest):
             for t in tokens]
 
 
-def test_log_probabilities_match_the_definition(spark):
+@pytest.mark.parametrize("longest", [2, 3])
+def test_log_probabilities_match_the_definition(spark, longest):
     rng = random.Random(16)
     texts = [None, "", "one", *(_text(rng, rng.randrange(1, 12)) for _ in range(60))]
-    found = katz.log_probabilities(_docs(spark, texts).repartition(3), F.col("doc_id") % 5 == 2).collect()
-    expected = _expected_scores(texts, [i % 5 == 2 for i in range(len(texts))], 2)
+    found = katz.log_probabilities(_docs(spark, texts).repartition(3), F.col("doc_id") % 5 == 2, longest).collect()
+    expected = _expected_scores(texts, [i % 5 == 2 for i in range(len(texts))], longest)
     assert [r.score for r in sorted(found)] == pytest.approx(expected, rel=1e-11)
 
 
