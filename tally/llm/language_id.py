@@ -96,7 +96,10 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str]) -> Langua
 
 
 def train(labelled: DataFrame) -> LanguageModel:
-    """Fit on a bounded choice from ``labelled(text, lang)``; rows with a null in either are left out."""
+    """Fit on a bounded choice from ``labelled(doc_id, text, lang)``; rows with a null text or language are left out.
+
+    The choice goes by document, so the copies of one text do not stand together in it.
+    """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, starts = utf8(batch.column("text"))
         buckets, shares = [], []
@@ -106,9 +109,9 @@ def train(labelled: DataFrame) -> LanguageModel:
             shares.append((counts / max(1, counts.sum())).astype(np.float32))
         return pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(buckets, pa.list_(pa.int32())),
                                            pa.array(shares, pa.list_(pa.float32()))], ["lang", "buckets", "shares"])
-    chosen = (labelled.where("text is not null and lang is not null").select("lang", "text")
-              .orderBy(F.xxhash64("text"), "lang").limit(TRAINING_TEXTS))
-    rows = map_batches(chosen, lambda: work, "lang string, buckets array<int>, shares array<float>").toArrow()
+    chosen = (labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
+              .orderBy(F.xxhash64("doc_id", "text"), "lang").limit(TRAINING_TEXTS))
+    rows = map_batches(chosen.select("lang", "text"), lambda: work, "lang string, buckets array<int>, shares array<float>").toArrow()
     pairs = [(np.asarray(b.values), np.asarray(s.values)) for b, s in zip(rows["buckets"], rows["shares"])]
     return fit(pairs, rows["lang"].to_pylist())
 

@@ -297,6 +297,13 @@ def test_languages_held_out(spark):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_do_not_fill_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 40)
+    rows = [(i, WORDS[i % 8] * 3, f"l{i % 8}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert len(language_id.train(docs).languages) > 5
+
+
 def test_toxicity_held_out(spark):
     rng = random.Random(8)
     rows = [(i, _text(rng, 40) + (f" you {rng.choice(['zonkhead', 'zonkface'])} " if i % 4 == 0 else " ") + _text(rng, 40))
