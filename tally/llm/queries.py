@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import (bpe, fingerprints, html_templates, katz, language_id, packing, shingle_join, topk, toxicity,
-                       warc)
+from tally.llm import (bpe, fingerprints, hash_index, html_templates, katz, language_id, packing, shingle_join, topk,
+                       toxicity, warc)
 from tally.sources.tables import read_table
 
 #: A document is toxic from this score on.
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model learnt from six sevenths of them."""
     return katz.log_probabilities(read_table(spark, data_dir, "documents"), held_out(7, 2))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text apart from the case of A-Z."""
+    return hash_index.duplicate_groups(read_table(spark, data_dir, "documents"))
