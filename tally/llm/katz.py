@@ -5,7 +5,8 @@ partitioned by the hash of the whole sequence, so those that begin with a freque
 word spread over all partitions.  A block asks each partition for the sequences it
 contains, each once, and gets their counts back.  One of the blocks with a sequence
 adds it to the sums of its history, the words before the last; these partial sums, one for each history of
-a block, are added up in a second step.  No table and no history has to fit into one task.
+a block, are added up in a second step.  Only a block with a sequence that was never seen after
+a history asks for that history's weight.  No table and no history has to fit into one task.
 
 Counts up to ``CUT`` are discounted after Good and Turing.  What the sequences of a
 history leave over goes to the words not seen after it, in proportion to their
@@ -252,78 +253,81 @@ def count_sequences(blocks: DataFrame, buckets: int, length: int) -> tuple[str,
 
 
 def add_histories(table: pa.Table) -> pa.Table:
-    """Add up what the blocks know of each history, and tell each block the sums."""
+    """Add up what the blocks know of each history, and tell those that ask its weight."""
     sizes, keys = _asked(table)
     keys, place = np.unique(keys, return_inverse=True)
-    total, likely = (np.bincount(place, np.concatenate(_unpacked(table.column(c), t)), len(keys))[place]
-                     for c, t in (("total", np.int64), ("likely", np.float64)))
-    few = np.concatenate(_unpacked(table.column("few"), np.int32)).reshape(-1, CUT)
-    few = np.stack([np.bincount(place, f, len(keys))[place] for f in few.T], 1)
-    return _replies(table, {
-        "total": _split(total.astype(np.int64), sizes),
-        "few": _split(few.astype(np.int32).ravel(), np.multiply(sizes, CUT)),
-        "likely": _split(likely, sizes)}, [])
+    freed, likely = (np.bincount(place, np.concatenate(_unpacked(table.column(c), np.float64)), len(keys))
+                     for c in ("freed", "likely"))
+    weight = ((1 + freed) / (1 - likely))[place]
+    asks = (a.astype(bool) for a in _unpacked(table.column("asks"), np.uint8))
+    return _replies(table, {"weight": [w[a] for w, a in zip(_split(weight, sizes), asks)]}, [])
 
 
 @dataclass
 class Model:
-    """The single words, and for each greater length the paths of counts and histories and the discounts."""
+    """The single words, and for each greater length the paths of counts and history weights and the discounts."""
 
     words: WordModel
     word_counts: str
     longer: list[tuple[str, str, Discounts]]
 
-    def log_probabilities(self, block: Block, sequences: list[Sequences]) -> list[np.ndarray]:
-        """log10 P(last word | words before it) of every sequence, by length."""
-        count, = _answer(self.word_counts, block.name, {"counts": np.int64})
-        logs = [np.log10(self.words.probability(count))]
-        for own, (counts, histories, discounts) in zip(sequences[1:], self.longer):
-            count, = _answer(counts, block.name, {"counts": np.int64}) if len(own.keys) else [own.n]
-            total, few, likely = _answer(histories, block.name,
-                                         {"total": np.int64, "few": np.int32, "likely": np.float64})
-            few, found = few.reshape(-1, CUT), np.empty(len(count))
+    def look_up(self, block: Block, sequences: list[Sequences]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Counts and log10 P(last word | words before it) of every sequence, by length."""
+        counts = _answer(self.word_counts, block.name, {"counts": np.int64})
+        logs = [np.log10(self.words.probability(counts[0]))]
+        for own, (path, weights, discounts) in zip(sequences[1:], self.longer):
+            count, = _answer(path, block.name, {"counts": np.int64}) if len(own.keys) else [own.n]
+            total, weight = counts[-1], np.ones(len(counts[-1]))
+            asks = backing_off(own, count, total)
+            if asks.any():
+                weight[asks] = _answer(weights, block.name, {"weight": np.float64})[0] / (total[asks] + 1)
+            found = np.empty(len(count))
             for i in range(0, len(count), 1 << 20):
                 part = slice(i, i + (1 << 20))
                 h = own.history[part]
-                found[part] = pair_log_probability(count[part], total[h], few[h], likely[h],
-                                                   10 ** logs[-1][own.shorter[part]], discounts)
+                found[part] = log_probability(count[part], total[h], weight[h], 10 ** logs[-1][own.shorter[part]], discounts)
+            counts.append(count)
             logs.append(found)
-        return logs
+        return counts, logs
 
 
-def sum_histories(blocks: DataFrame, buckets: int, length: int, counts: str, model: Model) -> str:
-    """What follows each history in the training texts, for the sequences of one length."""
+def backing_off(own: Sequences, count: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Which histories were seen in training, but not before every word that follows them in this block."""
+    asks = np.zeros(len(total), bool)
+    asks[own.history[count == 0]] = True
+    return asks & (total > 0)
+
+
+def sum_histories(blocks: DataFrame, buckets: int, length: int, counts: str, discounts: Discounts, model: Model) -> str:
+    """Weights of the histories after which a block has something unseen, for the sequences of one length."""
     def requests(batches):
         for block in _blocks(batches):
             sequences = block.sequences(length)
-            own, size = sequences[-1], len(sequences[-2].keys)
+            own, histories = sequences[-1], sequences[-2].keys
             count, first = (_answer(counts, block.name, {"counts": np.int64, "first": np.uint8}) if len(own.keys)
                             else (own.n, own.n))
             mine = np.flatnonzero(first.astype(bool) & (count > 0))
             history, held = own.history[mine], count[mine]
-            shorter = 10 ** model.log_probabilities(block, sequences[:-1])[-1]
+            totals, logs = model.look_up(block, sequences[:-1])
+            asks = backing_off(own, count, totals[-1])
+            sent = np.flatnonzero(asks | (np.bincount(history, minlength=len(histories)) > 0))
             yield _requests(
-                block, buckets, sequences[-2].keys,
-                total=np.bincount(own.history, own.n, size).astype(np.int64),
-                few=np.stack([np.bincount(history[held == r], minlength=size) for r in range(1, CUT + 1)], 1).astype(np.int32),
-                likely=np.bincount(history, shorter[own.shorter[mine]], size))
+                block, buckets, histories[sent], asks=asks[sent].astype(np.uint8),
+                freed=np.bincount(history, held - discounts.kept(held), len(histories))[sent],
+                likely=np.bincount(history, 10 ** logs[-1][own.shorter[mine]], len(histories))[sent])
     return _answers(blocks.mapInArrow(
-        requests, "bucket int, block long, keys binary, total binary, few binary, likely binary")
-        .groupBy("bucket").applyInArrow(
-            add_histories, "block long, bucket int, total binary, few binary, likely binary, totals array<long>"),
+        requests, "bucket int, block long, keys binary, asks binary, freed binary, likely binary")
+        .groupBy("bucket").applyInArrow(add_histories, "block long, bucket int, weight binary, totals array<long>"),
         "histories")[0]
 
 
-def pair_log_probability(count, total, few, likely, word_probability, discounts: Discounts) -> np.ndarray:
+def log_probability(count, total, weight, shorter, discounts: Discounts) -> np.ndarray:
     """log10 P(word | history): the discounted sequence if it was seen, else the weighted shorter one.
 
-    ``total``, ``few`` and ``likely`` describe the history: its training tokens, its
-    sequences with each small count, and the probability of its seen words after the
-    shorter history; ``word_probability`` is that of the word itself.
+    A text goes on after every history, so ``total``, the history's own count, is also that of the
+    tokens after it.  ``shorter`` is the word's probability after the shorter history.
     """
-    left = (1 + few @ discounts.freed) / (total + 1)
-    weight = np.where(total > 0, left / (1 - likely), 1.0)
-    return np.log10(np.where(count > 0, discounts.kept(count) / (total + 1), weight * word_probability))
+    return np.log10(np.where(count > 0, discounts.kept(count) / (total + 1), weight * shorter))
 
 
 def log_probabilities(docs: DataFrame, held_out: Column, longest: int = 3) -> DataFrame:
@@ -343,15 +347,16 @@ def log_probabilities(docs: DataFrame, held_out: Column, longest: int = 3) -> Da
     model = Model(WordModel(totals[2:], tokens), word_counts, [])
     for length in range(2, longest + 1):
         counts, totals = count_sequences(blocks, buckets, length)
-        histories = sum_histories(blocks, buckets, length, counts, model)
-        model = Model(model.words, word_counts, [*model.longer, (counts, histories, Discounts(totals[2:], int(totals[0])))])
+        discounts = Discounts(totals[2:], int(totals[0]))
+        weights = sum_histories(blocks, buckets, length, counts, discounts, model)
+        model = Model(model.words, word_counts, [*model.longer, (counts, weights, discounts)])
 
     def score(batches):
         for block in _blocks(batches):
-            word_count, = _answer(word_counts, block.name, {"counts": np.int64})
             sequences = block.sequences(longest)
+            (word_count, *_), found = model.look_up(block, sequences)
             by_token = np.empty(len(block.places))
-            for own, logs in zip(sequences, model.log_probabilities(block, sequences)):
+            for own, logs in zip(sequences, found):
                 known = own.of >= 0
                 by_token[known] = logs[own.of[known]]
             base = np.log10((word_count + 1) / (tokens + distinct + 1))

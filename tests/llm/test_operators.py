@@ -249,7 +249,15 @@ def test_log_probabilities_match_the_definition(spark, longest):
     texts = [None, "", "one", *(_text(rng, rng.randrange(1, 12)) for _ in range(60))]
     found = katz.log_probabilities(_docs(spark, texts).repartition(3), F.col("doc_id") % 5 == 2, longest).collect()
     expected = _expected_scores(texts, [i % 5 == 2 for i in range(len(texts))], longest)
-    assert [r.score for r in sorted(found)] == pytest.approx(expected, rel=1e-11)
+    found = sorted(found)
+    assert [r.score for r in found] == pytest.approx(expected, rel=1e-11)
+    tokens = [[*(t or "").lower().split(), ""] for t in texts]
+    known = Counter(w for i, t in enumerate(tokens) if i % 5 != 2 for w in t)
+    total = sum(known.values())
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in found] == [
+        (len(t), sum(w in known for w in t), total) for t in tokens]
+    assert [r.base_score for r in found] == pytest.approx(
+        [sum(math.log10((known[w] + 1) / (total + len(known) + 1)) for w in t) for t in tokens], rel=1e-11)
 
 
 def test_pairs_after_a_frequent_word_spread_over_partitions(spark):
@@ -263,11 +271,11 @@ def test_pairs_after_a_frequent_word_spread_over_partitions(spark):
 
 
 def test_sums_of_a_frequent_history_are_exact():
-    ask = [katz._requests(SimpleNamespace(name=name), 1, np.array([5], np.uint64), total=np.array([2_000_000_000]),
-                          few=np.zeros((1, katz.CUT), np.int32), likely=np.array([0.499999999])) for name in (1, 2)]
-    sums = katz.add_histories(pa.Table.from_batches(ask)).slice(0, 2)
-    assert [int(x[0]) for x in katz._unpacked(sums.column("total"), np.int64)] == [4_000_000_000] * 2
-    assert [x[0] for x in katz._unpacked(sums.column("likely"), np.float64)] == pytest.approx([0.999999998] * 2, rel=1e-15)
+    ask = [katz._requests(SimpleNamespace(name=name), 1, np.array([5, 9], np.uint64), freed=np.array([2e9, 0.5]),
+                          likely=np.array([0.499999999, 0]), asks=np.array([name == 1, 0], np.uint8)) for name in (1, 2)]
+    answers = katz._unpacked(katz.add_histories(pa.Table.from_batches(ask)).slice(0, 2).column("weight"), np.float64)
+    assert [len(a) for a in answers] == [1, 0]
+    assert answers[0][0] == pytest.approx((4e9 + 1) / (1 - 0.999999998), rel=1e-7)
 
 
 def test_backoff_weights_make_the_sum_one():
@@ -277,9 +285,8 @@ def test_backoff_weights_make_the_sum_one():
     assert single.sum() == pytest.approx(1)
     after = np.array([0, 3, 1, 0, 0])
     pairs = katz.Discounts(np.array([5, 3, 2, 1, 1, 1]), 40)
-    few = np.array([[1, 0, 1, 0, 0]] * 5)
-    likely = np.full(5, single[after > 0].sum())
-    logs = katz.pair_log_probability(after, np.full(5, 4), few, likely, single, pairs)
+    weight = (1 + (after - pairs.kept(after)).sum()) / 5 / (1 - single[after > 0].sum())
+    logs = katz.log_probability(after, np.full(5, 4), np.full(5, weight), single, pairs)
     assert (10 ** logs).sum() == pytest.approx(1)
 
 
