@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.athletes import clean_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, ATHLETE_EVENT_SCHEMA
-from tally.streaming.changelog import read_log, write_batch
+from tally.streaming.changelog import read_log, write_and_compact
 from tally.streaming.first_seen import first_sightings, row_sightings
 from tally.streaming import settings
 
@@ -32,10 +32,14 @@ def cleaned_row_sightings(rows: DataFrame) -> DataFrame:
 def start_incremental_athlete_load(rows: DataFrame, table_path: str, checkpoint_path: str,
                                    available_now: bool = True,
                                    processing_time: str | None = None,
-                                   state_partitions: int | None = None) -> StreamingQuery:
-    """Start appending newly landed, cleaned, unseen rows to ``table_path``."""
+                                   state_partitions: int | None = None,
+                                   compact_every: int | None = 50) -> StreamingQuery:
+    """Start appending newly landed, cleaned, unseen rows to ``table_path``.
+
+    After every ``compact_every``-th batch the rows so far are put together in few files.
+    """
     def append_batch(updates: DataFrame, batch_id: int) -> None:
-        write_batch(first_sightings(updates), batch_id, table_path)
+        write_and_compact(first_sightings(updates), batch_id, table_path, lambda rows: rows, compact_every)
 
     writer = (cleaned_row_sightings(rows).writeStream
               .outputMode("update")

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.functions.medals import medal_counts
 from tally.plans.athletes import medal_count_rows
 from tally.sources.schemas import ATHLETE_COLUMNS, LANDED_ATHLETE_EVENT_SCHEMA
-from tally.streaming.changelog import read_log, write_batch
+from tally.streaming.changelog import read_log, write_and_compact
 from tally.streaming.first_seen import first_sightings, row_sightings
 from tally.streaming import settings
 
@@ -53,16 +53,18 @@ def medal_increments(first_seen_rows: DataFrame) -> DataFrame:
 def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path: str,
                              available_now: bool = True,
                              processing_time: str | None = None,
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             state_partitions: int | None = None,
+                             compact_every: int | None = 50) -> StreamingQuery:
     """Start maintaining the medal table at ``table_path``.
 
     ``available_now`` processes everything that has landed and stops;
     otherwise the query runs continuously every ``processing_time``.
     Restarting with the same ``checkpoint_path`` resumes after the last
-    committed batch.
+    committed batch.  The increments are summed up after every ``compact_every``-th
+    batch, so that readers open few of them.
     """
     def add_batch(updates: DataFrame, batch_id: int) -> None:
-        write_batch(medal_increments(first_sightings(updates)), batch_id, table_path)
+        write_and_compact(medal_increments(first_sightings(updates)), batch_id, table_path, _summed, compact_every)
 
     writer = (result_row_sightings(rows).writeStream
               .outputMode("update")
@@ -76,8 +78,11 @@ def start_medal_tally_stream(rows: DataFrame, table_path: str, checkpoint_path:
         return writer.start()
 
 
+def _summed(increments: DataFrame) -> DataFrame:
+    return increments.groupBy(*TABLE_KEYS).agg(*[F.sum(c).alias(c) for c in
+                                                 ("golds", "silvers", "bronzes", "total")])
+
+
 def read_medal_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current medal table: the increments of every (Games, NOC) summed."""
-    log = read_log(spark, table_path)
-    return log.groupBy(*TABLE_KEYS).agg(*[F.sum(c).alias(c) for c in
-                                          ("golds", "silvers", "bronzes", "total")])
+    return _summed(read_log(spark, table_path))

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.catalogue import latest_per_show_id, raw_titles_quarantine, titles_to_documents
 from tally.sources.schemas import RAW_TITLE_EXPORT_SCHEMA, TITLE_DOCUMENT_COLUMNS
-from tally.streaming.changelog import BATCH_COLUMN, latest_by_batch, read_log, write_batch
+from tally.streaming.changelog import BATCH_COLUMN, latest_by_batch, read_log, write_and_compact, write_batch
 from tally.streaming import settings
 
 
@@ -30,12 +30,17 @@ def export_stream(spark: SparkSession, landing_path: str, fmt: str = "parquet",
     return reader.format(fmt).load(landing_path)
 
 
-def _process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
+def _newest(log: DataFrame) -> DataFrame:
+    return latest_by_batch(log, ["show_id"], order=["exported_at"])
+
+
+def _process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str,
+                   compact_every: int | None) -> None:
     batch.persist()
     try:
         write_batch(raw_titles_quarantine(batch), batch_id, quarantine_path)
         newest = latest_per_show_id(titles_to_documents(batch, keep_exported_at=True))
-        write_batch(newest, batch_id, table_path)
+        write_and_compact(newest, batch_id, table_path, _newest, compact_every)
     finally:
         batch.unpersist()
 
@@ -43,12 +48,16 @@ def _process_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_
 def start_title_documents_stream(exports: DataFrame, table_path: str, quarantine_path: str,
                                  checkpoint_path: str, available_now: bool = True,
                                  processing_time: str | None = None,
-                                 state_partitions: int | None = None) -> StreamingQuery:
-    """Start converting and upserting exports into the document log at ``table_path``."""
+                                 state_partitions: int | None = None,
+                                 compact_every: int | None = 50) -> StreamingQuery:
+    """Start converting and upserting exports into the document table at ``table_path``.
+
+    Batches are merged into one version of the table after every ``compact_every``-th.
+    """
     writer = (exports.writeStream
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda df, batch_id: _process_batch(
-                  df, batch_id, table_path, quarantine_path)))
+                  df, batch_id, table_path, quarantine_path, compact_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -59,9 +68,7 @@ def start_title_documents_stream(exports: DataFrame, table_path: str, quarantine
 
 def read_title_documents(spark: SparkSession, table_path: str) -> DataFrame:
     """The current documents: the version with the latest ``exported_at`` per show_id."""
-    log = read_log(spark, table_path)
-    return latest_by_batch(log, ["show_id"], order=["exported_at"]).select(
-        *TITLE_DOCUMENT_COLUMNS, "exported_at")
+    return _newest(read_log(spark, table_path)).select(*TITLE_DOCUMENT_COLUMNS, "exported_at")
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

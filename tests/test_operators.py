@@ -35,7 +35,7 @@ def test_replayed_batch_counts_once(spark, tmp_path):
     write_batch(spark.createDataFrame([("a", 5)], "key string, n int"), 1, path)
     log = read_log(spark, path)
     assert log.count() == 3
-    assert sorted(tuple(r) for r in latest_by_batch(log, ["key"]).collect()) == [("a", 5), ("b", 2)]
+    assert sorted(tuple(r) for r in latest_by_batch(log, ["key"]).drop("batch_id").collect()) == [("a", 5), ("b", 2)]
     assert len(list((tmp_path / "log" / "batch_id=0").iterdir())) == 2
 
 
