@@ -581,6 +581,40 @@ WHERE name IS NOT NULL AND name <> '' GROUP BY name
 
 # ------------------------------------------------------------------------ pairs
 
+def genre_trends(docs: DataFrame) -> DataFrame:
+    """Each genre's share of the titles added per year, and its change from the year before.
+
+    The change is null where no title at all was added in the year before, and counts from 0
+    where only this genre had none.
+    """
+    titles = distinct_titles(docs, "date_added", "listed_in").select(
+        last_four_digit_year("date_added").alias("year_added"), "listed_in").where("year_added IS NOT NULL")
+    years = titles.groupBy("year_added").agg(F.count(F.lit(1)).alias("all_titles"))
+    genres = (titles.select("year_added", F.explode(F.array_distinct("listed_in")).alias("genre"))
+              .where("genre <> ''").groupBy("year_added", "genre").agg(F.count(F.lit(1)).alias("titles")))
+    shares = genres.join(years, "year_added").withColumn("share", F.col("titles") / F.col("all_titles"))
+    next_year = (F.col("year_added") + 1).alias("year_added")
+    before = shares.select(next_year, "genre", F.col("share").alias("share_before"))
+    held = years.select(next_year, F.lit(0.0).alias("none_before"))
+    return (shares.join(before, ["year_added", "genre"], "left").join(held, "year_added", "left")
+            .select("year_added", "genre", "titles", "share",
+                    (F.col("share") - F.coalesce("share_before", "none_before")).alias("share_change")))
+
+
+GENRE_TRENDS_SQL = f"""
+WITH t AS (SELECT {_ADDED_YEAR_SQL} AS year_added, any_value(listed_in) AS listed_in
+           FROM title_docs GROUP BY show_id, date_added),
+y AS (SELECT year_added, count(*) AS n FROM t WHERE year_added IS NOT NULL GROUP BY year_added),
+g AS (SELECT year_added, genre, count(*) AS titles
+      FROM (SELECT year_added, unnest(list_distinct(listed_in)) AS genre FROM t)
+      WHERE genre <> '' AND year_added IS NOT NULL GROUP BY ALL),
+s AS (SELECT year_added, genre, titles, titles / n AS share FROM g JOIN y USING (year_added))
+SELECT s.*, CASE WHEN y.year_added IS NOT NULL THEN s.share - coalesce(b.share, 0) END AS share_change
+FROM s LEFT JOIN y ON y.year_added = s.year_added - 1
+  LEFT JOIN s b ON b.year_added = s.year_added - 1 AND b.genre = s.genre
+"""
+
+
 def _pair_counts(docs: DataFrame, field: str, first: str, second: str) -> DataFrame:
     titles = distinct_titles(docs, field)
     pairs = titles.select(F.explode(unordered_pairs(field, first, second)).alias("p"))
@@ -830,3 +864,7 @@ def cast_collaboration_components_job(spark, data_dir):
 
 def titles_by_word_job(spark, data_dir):
     return titles_by_word(_docs(spark, data_dir))
+
+
+def genre_trends_job(spark, data_dir):
+    return genre_trends(_docs(spark, data_dir))
