@@ -2,9 +2,10 @@
 
 The element subtrees of every page are hashed and counted per host in Spark.  A
 subtree that recurs on many different pages of its host is the site's template,
-not the page's text, and is deleted, as are elements that never hold an article:
-scripts, forms, menus, adverts, reader comments and the like.  The rest of the
-article, or of the body where no article is marked, is the main text.
+not the page's text, and is deleted.  What is on one page only is judged by tags, roles and
+names: scripts, forms, menus, adverts, reader comments and the like go too, but never
+an element that holds the article.  The rest of the article, or of the body where no
+article is marked, is the main text.
 
 Pages with the same text count once, so copies of an article do not turn it into
 template.  A few different pages are enough on a host of any size.  Several pages may
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import zlib
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -45,7 +47,8 @@ CONTAINERS = set("html body article main section div header footer nav aside ul
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
           "tr": {"tr", "td", "th"}, "option": {"option"}}
 LISTS = {"table", "ul", "ol", "dl"}
-NEVER_TEXT = RAW | set("head nav footer aside form button select template svg canvas object audio video dialog menu "
+NEVER_SHOWN = RAW | set("head template".split())
+NEVER_TEXT = NEVER_SHOWN | set("nav footer aside button select svg canvas object audio video dialog menu "
                        "search math map".split())
 NEVER_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar "
                   "toolbar".split())
@@ -54,6 +57,11 @@ NEVER_NAMES = set("ad ads adv advert adverts advertisement advertising banner sp
                   "breadcrumbs pagination pager sidebar footer masthead topbar toolbar comment comments disqus replies "
                   "respond reactions share sharing social related recommended newsletter subscribe subscription "
                   "signup login skip".split())
+#: Words that a name may have beside those; with any other word it says something else, as ``has-sidebar`` does.
+LAYOUT_NAMES = set("site page main global mobile desktop sticky fixed top bottom left right primary secondary inner outer "
+                   "wrap wrapper container box bar block area section widget widgets list item items row column panel slot "
+                   "unit header body title text link links button buttons icons form posts articles stories message "
+                   "1 2 3 4 5".split())
 
 
 @dataclass
@@ -64,7 +72,9 @@ class Element:
     dropped: bool
     in_article: bool
     is_article: bool
+    named: bool = False
     end: int = -1
+    last: int = -1
 
 
 @dataclass
@@ -75,20 +85,42 @@ class Page:
     texts: list[str] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
+    def dropped(self) -> list[Element]:
+        """The outermost dropped elements."""
+        return [e for e in self.elements if e.dropped and (e.parent < 0 or not self.elements[e.parent].dropped)]
 
-def _names_drop(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element's attributes mark it as no text, and as an article."""
-    if not attributes.strip():
-        return tag == "header" and not in_article, False
+
+def _names_no_text(name: str) -> bool:
+    """Whether a class or id as a whole names something other than text."""
+    words = set(re.split(r"[^a-z0-9]+", name)) - {""}
+    return bool(words & NEVER_NAMES) and words <= NEVER_NAMES | LAYOUT_NAMES
+
+
+def _judge(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element is no text, is none by its name unless it holds the article, and is an article."""
+    drop = tag in NEVER_TEXT or tag == "header" and not in_article
+    if not attributes.strip() or tag in ("html", "body"):
+        return drop, tag == "form", tag in ("article", "main")
     found = {k.lower(): (v or "").strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
-    names = set(re.split(r"[^a-z0-9]+", found.get("class", "") + " " + found.get("id", "")))
     role = found.get("role", "")
-    if tag in ("html", "body"):
-        return False, False
     hidden = ("hidden" in found or found.get("aria-hidden") == "true"
               or "display:none" in found.get("style", "").replace(" ", ""))
-    drop = hidden or role in NEVER_ROLES or bool(names & NEVER_NAMES) or (tag == "header" and not in_article)
-    return drop, role in ("main", "article") or found.get("itemprop") == "articlebody"
+    names = f"{found.get('class', '')} {found.get('id', '')}".split()
+    return (drop or hidden or role in NEVER_ROLES, tag == "form" or any(map(_names_no_text, names)),
+            tag in ("article", "main") or role in ("main", "article") or found.get("itemprop") == "articlebody")
+
+
+def _drop(elements: list[Element]) -> None:
+    """Mark what is no text with all in it; an element named so stays if all articles are in it."""
+    articles = [e.is_article and not e.named and not e.dropped for e in elements]
+    if any(a and e.tag == "article" for a, e in zip(articles, elements)):
+        articles = [a and e.tag == "article" for a, e in zip(articles, elements)]
+    before = [0, *accumulate(articles)]
+    for i, e in enumerate(elements):
+        if e.named:
+            stays = before[-1] == 0 if e.is_article else 0 < before[e.last] - before[i] == before[-1]
+            e.dropped = e.dropped or not stays
+        e.dropped = e.dropped or e.parent >= 0 and elements[e.parent].dropped
 
 
 def parse(source: str) -> Page:
@@ -98,7 +130,8 @@ def parse(source: str) -> Page:
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            elements[stack.pop()].end = len(texts)
+            ended = elements[stack.pop()]
+            ended.end, ended.last = len(texts), len(elements)
 
     def say(text: str) -> None:
         if text:
@@ -134,33 +167,50 @@ def parse(source: str) -> Page:
                 break
         above = elements[stack[-1]] if stack else None
         inside = bool(above and (above.in_article or above.is_article))
-        drop, article = _names_drop(tag, m[3], inside)
-        elements.append(Element(tag, stack[-1] if stack else -1, len(texts),
-                                bool(above and above.dropped) or drop or tag in NEVER_TEXT, inside,
-                                article or tag in ("article", "main")))
+        drop, named, article = _judge(tag, m[3], inside)
+        elements.append(Element(tag, stack[-1] if stack else -1, len(texts), drop, inside, article, named))
         stack.append(len(elements) - 1)
         if tag in RAW:
             stop = re.compile(f"</{re.escape(tag)}\\b", re.I).search(source, at)
             at = stop.start() if stop else len(source)
     say(source[at:])
     close(0)
+    _drop(elements)
     return page
 
 
+#: Base and modulus of the running sums.
+BASE, PRIME = 0x1B873593CC9E2D51, 2**61 - 1
+
+
 def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def subtrees(page: Page) -> dict[int, int]:
-    """Hash of each element subtree with text that only its recurrence could show as template, by element number."""
+    """Hash of each element subtree with text, by element number, whatever the element is named.
+
+    Articles are no template as a whole, and neither are the paragraphs in them.  A subtree's hash comes
+    from running sums over the hashes of its texts, so each text is read once however deep it lies.
+    """
+    pieces = [" ".join(text.split()) for text in page.texts]
+    for e in page.elements:
+        if e.tag in NEVER_SHOWN and (e.parent < 0 or page.elements[e.parent].tag not in NEVER_SHOWN):
+            pieces[e.start:e.end] = [""] * (e.end - e.start)
+    sums, powers = [0], [1]
+    for piece in pieces:
+        sums.append((sums[-1] * BASE + _digest(piece)) % PRIME if piece else sums[-1])
+        powers.append(powers[-1] * BASE % PRIME if piece else powers[-1])
+    inverse = pow(BASE, -1, PRIME)
+    undo = list(accumulate((inverse if p else 1 for p in pieces), lambda a, b: a * b % PRIME, initial=1))
     found = {}
     for i, e in enumerate(page.elements):
-        if e.dropped or e.is_article or e.tag in ("html", "body", "head"):
+        if e.is_article or e.tag in ("html", "body", "head"):
             continue
         if e.tag in CONTAINERS or e.tag in PARAGRAPHS and not e.in_article:
-            text = " ".join("".join(page.texts[e.start:e.end]).split())
+            text = (sums[e.end] - sums[e.start] * powers[e.end] * undo[e.start]) % PRIME
             if text:
-                found[i] = _digest(f"{e.tag} {text}")
+                found[i] = (text ^ zlib.crc32(e.tag.encode())) & (1 << 62) - 1
     return found
 
 
@@ -171,9 +221,8 @@ def _own_spans(page: Page, recurring: dict[int, int]) -> list[tuple[int, int]]:
     A list or table with own text belongs to it as a whole.
     """
     own = [len(text.strip()) for text in page.texts]
-    for i, e in enumerate(page.elements):
-        if e.dropped or i in recurring:
-            own[e.start:e.end] = [0] * (e.end - e.start)
+    for e in page.dropped() + [page.elements[i] for i in recurring]:
+        own[e.start:e.end] = [0] * (e.end - e.start)
     before = [0, *accumulate(own)]
     articles = [e for e in page.elements if e.is_article and not e.in_article and not e.dropped]
     if not articles:
@@ -200,11 +249,11 @@ def main_text(page: Page, gone: set[int]) -> str:
     """Text of the article without the elements ``gone``: white space folded, one line for each block."""
     marked = any(e.is_article and not e.dropped for e in page.elements)
     keep = [not marked] * len(page.texts)
-    for e in page.elements:
-        if e.dropped:
-            keep[e.start:e.end] = [False] * (e.end - e.start)
-        elif marked and e.is_article and not e.in_article:
+    for e in page.elements if marked else ():
+        if e.is_article and not e.in_article:
             keep[e.start:e.end] = [True] * (e.end - e.start)
+    for e in page.dropped():
+        keep[e.start:e.end] = [False] * (e.end - e.start)
     only = [e for e in page.elements if e.tag == "article" and not e.dropped]
     if only and any(e.tag == "main" or not e.tag == "article" and e.is_article for e in page.elements):
         inside = [False] * len(page.texts)
