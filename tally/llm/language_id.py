@@ -13,6 +13,7 @@ they say, and the score below which a text is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.text import map_batches, utf8
+from tally.session import stored
 
 BUCKET_BITS = 15
 SIZES = (2, 3, 4)
 DIMENSIONS = 12
 EPOCHS = 6
-#: Labelled texts that the model is fitted on at most; a hash of the text picks them.
-TRAINING_TEXTS = 3_000
+#: Labelled texts that the model is fitted on, about as many of each language, and the least
+#: number of a language where there are very many.  A hash of the document picks them.
+TRAINING_TEXTS, LEAST_TEXTS = 3_000, 50
+#: Letters whose n-grams are looked at together, however long the text.
+SLICE = 1 << 19
 #: Share of held-back texts whose score may lie below the rejection limit, and its highest value.
 REJECTED_SHARE = 0.001
 HIGHEST_LIMIT = 0.5
@@ -46,16 +51,39 @@ class LanguageModel:
     limit: float
 
 
-def subword_buckets(data: np.ndarray) -> np.ndarray:
-    """Buckets of all n-grams of a text's bytes that hold a letter."""
-    letters = np.r_[np.uint8(32), _LETTERS[data], np.uint8(32)].astype(np.uint32)
-    found, key = [], letters
-    for n in range(2, max(SIZES) + 1):
-        key = key[:-1] * np.uint32(0x01000193) + letters[n - 1:]
-        if n in SIZES:
-            useful = (letters[:len(key)] != 32) | (letters[1:len(key) + 1] != 32)
-            found.append(((key + np.uint32(n)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS))[useful])
-    return np.concatenate(found)
+def subword_buckets(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Buckets of all n-grams of a text's bytes that hold a letter, slice by slice."""
+    text = np.r_[np.uint8(32), _LETTERS[data], np.uint8(32)]
+    for i in range(0, len(text), SLICE):
+        letters = text[i:i + SLICE + max(SIZES) - 1].astype(np.uint32)
+        found, key = [], letters
+        for n in range(2, max(SIZES) + 1):
+            key = key[:-1] * np.uint32(0x01000193) + letters[n - 1:]
+            if n in SIZES:
+                useful = (letters[:len(key)] != 32) | (letters[1:len(key) + 1] != 32)
+                useful[SLICE:] = False
+                found.append(((key + np.uint32(n)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS))[useful])
+        yield np.concatenate(found)
+
+
+def _classify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and whether it is accepted, for each text."""
+    data, starts = utf8(texts)
+    names, scores = [], []
+    for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+        part = data[a:b]
+        letters = _LETTERS[part]
+        known = bool(model.languages) and (((letters > 32) & (letters < 128)).any() or (
+            (letters >= 128).any() and any(map(str.isalpha, texts[i].as_py()))))
+        if not known:
+            names.append("und")
+            scores.append(0.0)
+            continue
+        sums = [(model.table[buckets].sum(axis=0, dtype=np.float64), len(buckets)) for buckets in subword_buckets(part)]
+        share = _softmax(sum(s for s, _ in sums) / sum(n for _, n in sums))
+        names.append(model.languages[int(share.argmax())])
+        scores.append(float(share.max()))
+    return names, np.array(scores), np.array(scores) >= max(model.limit, 1e-9)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -98,20 +126,28 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str]) -> Langua
 def train(labelled: DataFrame) -> LanguageModel:
     """Fit on a bounded choice from ``labelled(doc_id, text, lang)``; rows with a null text or language are left out.
 
-    The choice goes by document, so the copies of one text do not stand together in it.
+    The choice goes by document, so the copies of one text do not stand together in it, and
+    takes a share of each language that its number of documents gives, so a rare one is not missed.
     """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, starts = utf8(batch.column("text"))
         buckets, shares = [], []
         for a, b in zip(starts[:-1], starts[1:]):
-            found, counts = np.unique(subword_buckets(data[a:b]), return_counts=True)
+            counts = sum(np.bincount(part, minlength=1 << BUCKET_BITS) for part in subword_buckets(data[a:b]))
+            found = np.flatnonzero(counts)
             buckets.append(found.astype(np.int32))
-            shares.append((counts / max(1, counts.sum())).astype(np.float32))
-        return pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(buckets, pa.list_(pa.int32())),
-                                           pa.array(shares, pa.list_(pa.float32()))], ["lang", "buckets", "shares"])
-    chosen = (labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-              .orderBy(F.xxhash64("doc_id", "text"), "lang").limit(TRAINING_TEXTS))
-    rows = map_batches(chosen.select("lang", "text"), lambda: work, "lang string, buckets array<int>, shares array<float>").toArrow()
+            shares.append((counts[found] / max(1, counts.sum())).astype(np.float32))
+        return pa.RecordBatch.from_arrays(
+            [batch.column("draw"), batch.column("lang"), pa.array(buckets, pa.list_(pa.int32())),
+             pa.array(shares, pa.list_(pa.float32()))], ["draw", "lang", "buckets", "shares"])
+    usable = labelled.where("text is not null and lang is not null")
+    counts = stored(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "language-counts")
+    each = max(LEAST_TEXTS, TRAINING_TEXTS // max(1, counts.count()))
+    drawn = usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw")).join(counts, "lang").where(
+        F.pmod("draw", F.lit(1 << 40)) * F.col("n") < F.lit(each * float(1 << 40)))
+    rows = map_batches(drawn.select("draw", "lang", "text"), lambda: work,
+                       "draw long, lang string, buckets array<int>, shares array<float>").toArrow()
+    rows = rows.sort_by([("draw", "ascending"), ("lang", "ascending")])
     pairs = [(np.asarray(b.values), np.asarray(s.values)) for b, s in zip(rows["buckets"], rows["shares"])]
     return fit(pairs, rows["lang"].to_pylist())
 
@@ -124,22 +160,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     false where the score is below the model's limit.  Further columns are ignored.
     """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, starts = utf8(batch.column("text"))
-        names, scores = [], []
-        for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
-            part = data[a:b]
-            letters = _LETTERS[part]
-            known = bool(model.languages) and (((letters > 32) & (letters < 128)).any() or (
-                (letters >= 128).any() and any(map(str.isalpha, batch.column("text")[i].as_py()))))
-            if not known:
-                names.append("und")
-                scores.append(0.0)
-                continue
-            share = _softmax(model.table[subword_buckets(part)].mean(axis=0, dtype=np.float64))
-            names.append(model.languages[int(share.argmax())])
-            scores.append(float(share.max()))
-        accepted = np.array(scores) >= max(model.limit, 1e-9)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names), pa.array(scores),
-                                           pa.array(accepted)], ["doc_id", "lang_pred", "score", "accepted"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, _classify(batch.column("text"), model))],
+                                          ["doc_id", "lang_pred", "score", "accepted"])
     return map_batches(docs.select("doc_id", "text"), lambda: work,
                        "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def keep_recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose language is accepted, each by its own text, with all their columns."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(_classify(batch.column("text"), model)[2]))
+    return map_batches(docs, lambda: work, docs.schema)

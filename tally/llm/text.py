@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -28,7 +29,7 @@ _powers: list[np.ndarray] = []
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-                schema: str, text_bytes: int | None = None) -> DataFrame:
+                schema: str | StructType, text_bytes: int | None = None) -> DataFrame:
     """Apply a function of one Arrow batch to every batch; ``make`` builds it once per task.
 
     With ``text_bytes``, batches come in portions whose column ``text`` has about that size.

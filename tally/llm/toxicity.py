@@ -9,6 +9,7 @@ presence counts, not frequency.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,8 @@ TRAINING_TEXTS = 10_000
 FEATURES = 20_000
 LEAST_TEXTS = 4
 LEAST_DIFFERENCE = 16.0
+#: Bytes whose n-grams are looked at together, however long the text.
+SLICE = 1 << 19
 STEPS = 300
 PENALTY = 1e-4
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -54,6 +57,12 @@ def ngrams(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _slices(data: np.ndarray) -> Iterator[np.ndarray]:
+    """N-grams of a text, slice by slice; those at a border come twice, which does not change what is contained."""
+    for i in range(0, max(1, len(data)), SLICE):
+        yield ngrams(data[i:i + SLICE + max(SIZES) - 1])
+
+
 class Finder:
     """Which of the given n-grams a text contains; a bitmap of hashes rules most places out."""
 
@@ -67,18 +76,21 @@ class Finder:
         return keys * U64(0x9E3779B97F4A7C15) >> U64(42)
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
-        grams = ngrams(data)
-        grams = grams[self.maybe[self._hash(grams)]]
+        grams = np.concatenate([part[self.maybe[self._hash(part)]] for part in _slices(data)])
         if not len(self.keys) or not len(grams):
             return np.zeros(0, np.int64)
         place = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
         return np.unique(place[self.keys[place] == grams])
 
 
+def _distinct(data: np.ndarray) -> np.ndarray:
+    return np.unique(np.concatenate([np.unique(part) for part in _slices(data)]))
+
+
 def _contained(batch: pa.RecordBatch) -> pa.RecordBatch:
     """In how many texts of a batch each n-gram is."""
     data, starts = utf8(batch.column("text"))
-    keys, texts = np.unique(np.concatenate([np.unique(ngrams(data[a:b])) for a, b in zip(starts[:-1], starts[1:])]),
+    keys, texts = np.unique(np.concatenate([_distinct(data[a:b]) for a, b in zip(starts[:-1], starts[1:])]),
                             return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(texts)], ["gram", "texts"])
 
@@ -155,6 +167,16 @@ def telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) ->
     return np.sort(best[surely[best] >= LEAST_DIFFERENCE])
 
 
+def _scorer(model: ToxicityModel) -> Callable[[pa.Array], np.ndarray]:
+    find = Finder(model.keys)
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        data, starts = utf8(texts)
+        sums = np.array([model.weights[find(data[a:b])].sum() for a, b in zip(starts[:-1], starts[1:])])
+        return 1 / (1 + np.exp(-np.clip(sums + model.intercept, -50, 50)))
+    return scores
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row of ``docs(doc_id, text)``; a higher score is likelier toxic.
 
@@ -162,12 +184,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     stay; further columns are ignored.
     """
     def make():
-        find = Finder(model.keys)
-
-        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            data, starts = utf8(batch.column("text"))
-            sums = np.array([model.weights[find(data[a:b])].sum() for a, b in zip(starts[:-1], starts[1:])])
-            scores = 1 / (1 + np.exp(-np.clip(sums + model.intercept, -50, 50)))
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-        return work
+        scores = _scorer(model)
+        return lambda batch: pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(scores(batch.column("text")))], ["doc_id", "score"])
     return map_batches(docs.select("doc_id", "text"), make, "doc_id long, score double", 8 << 20)
+
+
+def keep_below(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, each by its own text, with all their columns."""
+    def make():
+        scores = _scorer(model)
+        return lambda batch: batch.filter(pa.array(scores(batch.column("text")) < limit))
+    return map_batches(docs, make, docs.schema, 8 << 20)
