@@ -15,19 +15,23 @@ from tally.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; texts without letters and unclear ones go."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return _without(docs, found.where("not accepted"))
+    """Documents whose language is recognised; null texts, texts without letters and unclear ones go.
+
+    Every row is judged by its own text, so repeated rows stay or go together.
+    """
+    return language_id.keep_recognised(docs, language_id.train(docs))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold, learnt from the label table."""
-    scores = toxicity.score(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
-    return _without(docs, scores.where(scores.score >= TOXIC_FROM))
+    """Documents whose toxicity score is below the threshold, learnt from the label table.
+
+    Every row is judged by its own text; null and empty texts have nothing toxic.
+    """
+    return toxicity.keep_below(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")), TOXIC_FROM)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, repeated rows of it included; null and empty texts stay."""
     return shingle_join.keep_one_per_group(docs, 5, 0.8)
 
 
@@ -36,12 +40,6 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, bpe.vocabulary_file(), 4096, 1)
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids; rows without id stay."""
-    gone = stored(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-
-
 STAGES = [("language", known_language), ("toxicity", not_toxic), ("near duplicates", one_of_each),
           ("packing", packed)]
 
