@@ -329,6 +329,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
              pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
-    return map_batches(rows.join(templates, ["host", "source"], "left")
+    return map_batches(rows.join(templates.hint("shuffle_hash"), ["host", "source"], "left")
                        .select("page_id", "url", "html", "recurring", "common"),
                        lambda: work, "page_id long, url string, text string, n_chars long")

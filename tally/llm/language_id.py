@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.text import map_batches, utf8
+from tally.llm.text import keep_texts, map_batches, utf8
 from tally.session import stored
 
 BUCKET_BITS = 15
@@ -168,6 +168,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose language is accepted, each by its own text, with all their columns."""
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(pa.array(_classify(batch.column("text"), model)[2]))
-    return map_batches(docs, lambda: work, docs.schema)
+    return keep_texts(docs, lambda: lambda texts: _classify(texts, model)[2])

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -29,7 +29,7 @@ _powers: list[np.ndarray] = []
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-                schema: str | StructType, text_bytes: int | None = None) -> DataFrame:
+                schema: str, text_bytes: int | None = None) -> DataFrame:
     """Apply a function of one Arrow batch to every batch; ``make`` builds it once per task.
 
     With ``text_bytes``, batches come in portions whose column ``text`` has about that size.
@@ -48,6 +48,15 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def keep_texts(df: DataFrame, make: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """The rows of ``df`` whose ``text`` a function accepts; only texts go to Python and only answers come back."""
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        accepts = make()
+        for part in texts:
+            yield pa.array(accepts(part), pa.bool_())
+    return df.where(F.arrow_udf(judge, "boolean")("text"))
+
+
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path that Spark uses, and the path within it."""
     return pafs.FileSystem.from_uri(re.sub("^file:/(?!//)", "file:///", uri) if ":" in uri else f"file://{uri}")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.text import U64, map_batches, utf8
+from tally.llm.text import U64, keep_texts, map_batches, utf8
 from tally.session import stored
 
 SIZES = (4, 5, 6, 7)
@@ -194,5 +194,5 @@ def keep_below(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame
     """The rows of ``docs`` that score below ``limit``, each by its own text, with all their columns."""
     def make():
         scores = _scorer(model)
-        return lambda batch: batch.filter(pa.array(scores(batch.column("text")) < limit))
-    return map_batches(docs, make, docs.schema, 8 << 20)
+        return lambda texts: scores(texts) < limit
+    return keep_texts(docs, make)
