@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import argparse
 
-from tally.plans import athletes, building_blocks, catalogue, exports, forecast, history, quality, similarity
+from tally.plans import (athletes, building_blocks, catalogue, exports, forecast, history, measures, people, profile, quality,
+                         result_lines, similarity)
 from tally.session import build_session
 from tally.sources.sinks import write_csv_with_header, write_delimited_text, write_json_lines
 
-MODULES = (athletes, catalogue, forecast, history, quality, similarity, building_blocks)
+MODULES = (athletes, catalogue, forecast, history, measures, people, profile, quality, result_lines, similarity,
+           building_blocks)
 
 
 def available_jobs() -> dict:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.medals import GOLD, is_medal
 from tally.functions.text import integer_text_or_null
+from tally.operators.cleaning import drop_header_rows
 from tally.operators.joins import lookup_join
 from tally.plans.athletes import MALFORMED_NAME_FRAGMENT, distinct_results, results
 from tally.session import stored
@@ -161,6 +162,44 @@ WHERE Age IS NOT NULL GROUP BY ALL
 """
 
 
+# ------------------------------------------------------------------- return rates
+
+def athlete_return_rates(events: DataFrame) -> DataFrame:
+    """How many of each debut year's athletes took part in each later Games of the same season.
+
+    The raw rows collapse to one per athlete and Games before they are grouped by athlete; what
+    remains after that is one count for each pair of Games.
+    """
+    years = drop_header_rows(events, "ID").where("Year IS NOT NULL").select("Season", "ID", "Year").distinct()
+    careers = years.groupBy("Season", "ID").agg(F.collect_list("Year").alias("years"))
+    counts = (careers.select("Season", F.array_min("years").alias("debut_year"), F.explode("years").alias("year"))
+              .groupBy("Season", "debut_year", "year").agg(F.count(F.lit(1)).alias("n")))
+    pair = F.struct("debut_year", "year")
+    seasons = counts.groupBy("Season").agg(
+        F.map_from_entries(F.collect_list(F.struct(pair, "n"))).alias("returned"),
+        F.array_sort(F.collect_set("year")).alias("games"), F.collect_set("debut_year").alias("debuts"))
+    later = F.filter("games", lambda y: y >= F.col("debut_year"))
+    rows = (seasons.select("Season", "returned", "games", F.explode("debuts").alias("debut_year"))
+            .select("Season", "returned", "debut_year", F.posexplode(later).alias("games_later", "year")))
+    debutants = F.try_element_at("returned", F.struct("debut_year", F.col("debut_year").alias("year")))
+    returned = F.coalesce(F.try_element_at("returned", pair), F.lit(0))
+    return rows.select("Season", "debut_year", "games_later", debutants.alias("debutants"), returned.alias("returned"),
+                       (returned / debutants).alias("return_rate"))
+
+
+ATHLETE_RETURN_RATES_SQL = """
+WITH y AS (SELECT DISTINCT Season, ID, Year FROM athlete_events WHERE ID IS DISTINCT FROM 'ID' AND Year IS NOT NULL),
+g AS (SELECT Season, Year, row_number() OVER (PARTITION BY Season ORDER BY Year) AS nth FROM (SELECT DISTINCT Season, Year FROM y)),
+d AS (SELECT Season, ID, min(Year) AS debut_year FROM y GROUP BY Season, ID),
+n AS (SELECT Season, debut_year, count(*) AS debutants FROM d GROUP BY Season, debut_year),
+r AS (SELECT Season, debut_year, Year, count(*) AS returned FROM d JOIN y USING (Season, ID) GROUP BY ALL)
+SELECT n.Season, n.debut_year, CAST(b.nth - a.nth AS INTEGER) AS games_later, debutants,
+  coalesce(returned, 0) AS returned, coalesce(returned, 0) / debutants AS return_rate
+FROM n JOIN g a ON a.Season = n.Season AND a.Year = n.debut_year JOIN g b ON b.Season = n.Season AND b.Year >= n.debut_year
+LEFT JOIN r ON r.Season = n.Season AND r.debut_year = n.debut_year AND r.Year = b.Year
+"""
+
+
 # ----------------------------------------------------------------- title versions
 
 CONTENT = RAW_TITLE_COLUMNS[1:]
@@ -224,3 +263,7 @@ def athlete_master_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medals_per_athlete_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals_per_athlete_age(tables.athlete_events(spark, data_dir))
+
+
+def athlete_return_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return athlete_return_rates(tables.athlete_events(spark, data_dir))

@@ -31,3 +31,8 @@ def raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed title documents with list fields."""
     return read_table(spark, data_dir, "title_docs")
+
+
+def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of landed result files before parsing, with file name and line number."""
+    return read_table(spark, data_dir, "result_lines")
