@@ -7,8 +7,9 @@ star with the same connectivity and one edge per member.
 
 Components are found by contracting the graph round by round:
 
-1. every node with a smaller neighbour hooks onto the smallest such neighbour,
-   then jumps on to that neighbour's own choice;
+1. every node with a smaller neighbour hooks onto the smallest such neighbour, and
+   the choices are followed to their end, twice as far with each step, so a chain
+   of any length is one node after a few steps;
 2. edges are rewritten to the labels of their ends, and edges inside one label
    and repeated edges go, so the next round works on a smaller graph;
 3. the loop stops when no edge is left.  Labels only decrease, and never below
@@ -49,6 +50,17 @@ def _ordered(edges: DataFrame, a: str, b: str) -> DataFrame:
             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
 
 
+def _followed(hooks: DataFrame) -> DataFrame:
+    """``(node, label)``: where each node's choice, that node's own choice and so on end."""
+    labels, ahead = hooks.toDF("node", "label"), True
+    while ahead:
+        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("beyond"))
+        steps = stored(labels.join(onward, "label", "left").select(
+            "node", F.coalesce("beyond", "label").alias("label"), F.col("beyond").isNotNull().alias("ahead")), "labels")
+        labels, ahead = steps.select("node", "label"), not steps.where("ahead").isEmpty()
+    return labels
+
+
 def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every node with a smaller node in its component.
 
@@ -58,10 +70,7 @@ def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     edges = stored(_ordered(edges.select(a, b), a, b), "edges")
     rounds = []
     while not edges.isEmpty():
-        hooks = edges.groupBy("u").agg(F.min("v").alias("to"))
-        onward = hooks.select(F.col("u").alias("to"), F.col("to").alias("beyond"))
-        labels = stored(hooks.join(onward, "to", "left").select(
-            F.col("u").alias("node"), F.coalesce("beyond", "to").alias("label")), "labels")
+        labels = _followed(edges.groupBy("u").agg(F.min("v")))
         rounds.append(labels)
         edges = stored(_relabel(edges, labels), "edges")
     if not rounds:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.session import checkpoint_root
+from tally.session import stored
 
 
 def top_n_with_ties(df: DataFrame, partition: list[str], score: str, n: int,
@@ -64,17 +64,16 @@ def dense_rank_all(df: DataFrame, score: str, descending: bool = True,
 
     The distinct scores are range-partitioned and sorted by ``orderBy``; each
     partition numbers its values in order, and the partition sizes (one row per
-    partition) give each partition its offset.  The numbered values are
-    checkpointed so both uses see the same partitioning, then joined back on
-    the score.  Rows with a null score get a null rank.  Needs the session's
-    checkpoint folder.
+    partition) give each partition its offset.  The numbered values are stored
+    so both uses see the same partitioning, then joined back on the score.  The
+    planner knows their size and broadcasts them while they are small, so a score
+    that many rows share does not meet in one task.  Rows with a null score get
+    a null rank.
     """
-    checkpoint_root(df.sparkSession)
     order = F.col(score).desc() if descending else F.col(score).asc()
-    numbered = (df.select(score).where(F.col(score).isNotNull()).distinct().orderBy(order)
-                .select(score, F.spark_partition_id().alias("__part"),
-                        F.monotonically_increasing_id().alias("__id"))
-                .checkpoint())
+    numbered = stored(df.select(score).where(F.col(score).isNotNull()).distinct().orderBy(order)
+                      .select(score, F.spark_partition_id().alias("__part"),
+                              F.monotonically_increasing_id().alias("__id")), "ranks")
     sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"),
                                           F.min("__id").alias("__first"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -51,16 +51,18 @@ def top_female_teams_files(spark: SparkSession, landing: str, noc_csv: str, out:
 
 
 def catalogue_export_to_documents(spark: SparkSession, export_csv: str, documents_out: str,
-                                  quarantine_out: str, mode: str = "errorifexists") -> None:
+                                  quarantine_out: str, mode: str = "errorifexists",
+                                  multi_line: bool = True) -> None:
     """A catalogue CSV export to JSON Lines documents, bad rows to a quarantine table.
 
     The export is read by header name (byte-order mark dropped, empty fields
     kept as ''); rows whose show_id or release_year is not an integer go to
     the quarantine with their reason.  The export is read once and
-    checkpointed, so both outputs come from the same rows.
+    checkpointed, so both outputs come from the same rows.  Where no field holds
+    a line break, ``multi_line=False`` lets many tasks read one large file.
     """
     checkpoint_root(spark)
-    raw = read_csv_by_header(spark, export_csv).select(*RAW_TITLE_COLUMNS)
+    raw = read_csv_by_header(spark, export_csv, multi_line).select(*RAW_TITLE_COLUMNS)
     raw = raw.withColumn("exported_at", F.lit(None).cast("timestamp_ntz")).checkpoint()
     write_json_lines(catalogue.titles_to_documents(raw), documents_out, mode=mode)
     (catalogue.raw_titles_quarantine(raw).drop("exported_at")

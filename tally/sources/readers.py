@@ -54,12 +54,13 @@ def read_landed_athlete_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_typed(spark, path, LANDED_ATHLETE_EVENT_SCHEMA)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read UTF-8 CSV whose first line names the columns, all as text.
 
     A byte-order mark before the first column name is dropped, and empty
     fields come back as ``''`` rather than null, as a plain CSV dictionary
-    reader returns them.
+    reader returns them.  A large file is read by many tasks; where fields hold
+    line breaks, ``multi_line=True`` is needed and each file is one task.
     """
     df = (spark.read
           .option("header", "true")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from tally.__main__ import available_jobs, main
@@ -10,6 +13,7 @@ from tally.sources import tables
 from tally.sources.readers import read_csv_by_header, read_csv_typed, read_title_documents
 from tally.sources.schemas import ATHLETE_EVENT_SCHEMA, RAW_TITLE_COLUMNS
 from tally.sources.sinks import write_csv_quoted, write_csv_with_header
+from tally.streaming import medal_tally, title_documents
 from tests.conftest import as_bag
 
 
@@ -89,3 +93,21 @@ def test_command_line_runs_a_job(spark, sample_dirs, tmp_path, capsys):
     main(["run", "top_cast", "--data", sample_dirs["sf0.01"], "--out", out, "--format", "csv"])
     back = read_csv_by_header(spark, out)
     assert back.columns == ["count", "name"] and back.count() == 20
+
+
+def test_command_line_takes_in_landed_files(spark, sample_dirs, tmp_path):
+    athletes_in, titles_in = (str(tmp_path / name) for name in ("athlete_events", "raw_titles"))
+    for folder in (athletes_in, titles_in):
+        shutil.copytree(sample_dirs["odd"], folder, ignore=lambda _, names: set(names) - {folder.rsplit("/", 1)[-1] + ".parquet"})
+    medals, titles, rejected = (str(tmp_path / name) for name in ("medals", "titles", "rejected"))
+    for _ in range(2):  # the second run finds nothing new
+        main(["stream", "medals", "--landing", athletes_in, "--table", medals, "--progress", medals + "-progress"])
+        main(["stream", "titles", "--landing", titles_in, "--table", titles, "--rejected", rejected,
+              "--progress", titles + "-progress"])
+    assert as_bag(medal_tally.read_medal_table(spark, medals).collect()) == as_bag(
+        athletes.medal_table_per_noc_games_job(spark, sample_dirs["odd"]).collect())
+    found = title_documents.read_title_documents(spark, titles)
+    assert as_bag(found.select("show_id").collect()) == as_bag(
+        catalogue.upsert_title_documents(spark.read.parquet(titles_in)).select("show_id").collect())
+    with pytest.raises(SystemExit):
+        main(["stream", "titles", "--landing", titles_in, "--table", titles, "--progress", titles])

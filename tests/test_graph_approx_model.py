@@ -14,7 +14,9 @@ import random
 import duckdb
 from pyspark.sql import functions as F
 
+from tally.operators import graph
 from tally.plans import athletes, catalogue, model
+from tally.session import stored
 from tally.sources.schemas import LANDED_ATHLETE_EVENT_SCHEMA, TITLE_DOCUMENT_SCHEMA
 
 
@@ -54,6 +56,15 @@ def test_components_on_chains_and_singletons(spark):
     assert got == _union_find(lists)
 
 
+def test_an_ordered_chain_settles_in_few_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "stored", lambda df, purpose: written.append(purpose) or stored(df, purpose))
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = graph.edge_components(chain, "a", "b").collect()
+    assert len(found) == 1000 and {r.component for r in found} == {0}
+    assert len(written) <= 14
+
+
 def test_components_on_random_graph(spark):
     rng = random.Random(7)
     lists = [[f"a{rng.randrange(300)}" for _ in range(rng.randrange(1, 5))] for _ in range(200)]

@@ -68,7 +68,7 @@ def test_header_csv_with_bom_newline_and_empty_fields(spark, tmp_path):
             '7,Movie,"Line one\nline two",,"Ann, Bo",Norway,"March 2, 2020",2019,"",90 min,Dramas,"Sí, ""ok"""\n')
     path = tmp_path / "export.csv"
     path.write_text(text, encoding="utf-8")
-    raw = read_csv_by_header(spark, str(path))
+    raw = read_csv_by_header(spark, str(path), multi_line=True)
     assert raw.columns[0] == "show_id"
     row = raw.collect()[0]
     assert row.title == "Line one\nline two" and row.rating == "" and row.director == ""
@@ -77,6 +77,18 @@ def test_header_csv_with_bom_newline_and_empty_fields(spark, tmp_path):
     assert docs[0].cast == ["Ann", "Bo"] and docs[0].director == []
 
 
+def test_one_large_header_csv_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("\ufeffa,b\n" + "".join(f'{i},"x, ""{i}"""\n' for i in range(50_000)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        df = read_csv_by_header(spark, str(path))
+        assert df.columns == ["a", "b"] and df.rdd.getNumPartitions() > 3
+        assert {(r.a, r.b) for r in df.collect()} == {(str(i), f'x, "{i}"') for i in range(50_000)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_json_lines_round_trip_keeps_arrays_nulls_and_empty_text(spark, tmp_path):
     rows = [(1, "Movie", "Þór", [], ["a", ""], None, "", 2001, "", None, ["x"], "d")]
     from tally.sources.schemas import TITLE_DOCUMENT_SCHEMA
