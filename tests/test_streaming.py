@@ -84,6 +84,19 @@ def test_incremental_load_equals_batch_cleaning(spark, base):
     assert as_bag(got.collect()) == as_bag(want.collect())
 
 
+def test_incremental_load_keeps_no_copy_of_the_table_as_state(spark, base):
+    rows = _athlete_rows()
+    _land(spark, rows, LANDED_ATHLETE_EVENT_SCHEMA, -1, f"{base}/landing", 2)
+    stream = medal_tally.landed_athlete_stream(spark, f"{base}/landing/*", max_files_per_trigger=1)
+    query = incremental_load.start_incremental_athlete_load(stream, f"{base}/table", f"{base}/ck")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    # a batch repeated after a failure finds its own rows in the table and still gives them all
+    last = spark.createDataFrame(sorted(rows, key=lambda r: r[-1])[-(len(rows) // 2):], LANDED_ATHLETE_EVENT_SCHEMA)
+    before = incremental_load.read_log(spark, f"{base}/table").where("batch_id = 1").drop("batch_id")
+    assert before.count() and as_bag(incremental_load.new_rows(last, 1, f"{base}/table").collect()) == as_bag(before.collect())
+
+
 def test_title_documents_stream_equals_upsert(spark, base):
     rows = []
     for i in range(30):
