@@ -73,6 +73,13 @@ def read_log(spark, path: str) -> DataFrame:
     return _read(spark, path, *_state(spark, path))
 
 
+def read_folded(spark, path: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The fold of the whole log.  With no batch since the last compaction, its version is that fold already."""
+    version, batches = _state(spark, path)
+    rows = _read(spark, path, version, batches)
+    return rows if version and not batches else fold(rows)
+
+
 def compact_log(spark, path: str, fold: Callable[[DataFrame], DataFrame]) -> bool:
     """Store the fold of the newest version and all batches after it as a new version.
 

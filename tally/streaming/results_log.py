@@ -1,6 +1,6 @@
 """Distinct results with their arrival history, from an ever-growing log of landed rows.
 
-Every micro-batch is reduced to one row for each distinct result in it and appended.
+Every micro-batch is appended as it is, each row standing for one copy.
 Compaction merges what has gathered into a new version of the table, which readers take
 together with the batches landed since.  The stream keeps no state: counting and earliest
 and latest arrival give the same whichever way the rows are batched and merged.
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans.athletes import results
 from tally.sources.schemas import ATHLETE_COLUMNS
-from tally.streaming.changelog import compact_log, read_log, write_and_compact
+from tally.streaming.changelog import compact_log, read_folded, write_and_compact
 
 ARRIVAL_COLUMNS = ["copies", "first_loaded", "last_loaded"]
 
@@ -25,14 +25,17 @@ def _merged(arrivals: DataFrame) -> DataFrame:
         F.max("last_loaded").alias("last_loaded"))
 
 
+def _landed(events: DataFrame) -> DataFrame:
+    return results(events).select(*ATHLETE_COLUMNS, F.lit(1).cast("long").alias("copies"),
+                                  F.col("loaded_at").alias("first_loaded"), F.col("loaded_at").alias("last_loaded"))
+
+
 def result_arrivals(events: DataFrame) -> DataFrame:
     """One row per distinct result with how many landed rows it stands for and when they arrived.
 
     Header lines are dropped; values are compared exactly and stay as they are, null equal to null.
     """
-    return _merged(results(events).select(*ATHLETE_COLUMNS, F.lit(1).cast("long").alias("copies"),
-                                          F.col("loaded_at").alias("first_loaded"),
-                                          F.col("loaded_at").alias("last_loaded")))
+    return _merged(_landed(events))
 
 
 COMPACT_RESULTS_LOG_SQL = f"""
@@ -46,7 +49,7 @@ def start_results_log_stream(rows: DataFrame, table_path: str, checkpoint_path:
                              processing_time: str | None = None) -> StreamingQuery:
     """Start adding landed result rows to the table, compacting it after every ``compact_every``-th batch."""
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        write_and_compact(result_arrivals(batch), batch_id, table_path, _merged, compact_every)
+        write_and_compact(_landed(batch), batch_id, table_path, _merged, compact_every)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch)
     if available_now:
@@ -63,4 +66,4 @@ def compact_results_log(spark: SparkSession, table_path: str) -> bool:
 
 def read_results(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table; right after a compaction this reads only the compacted rows."""
-    return _merged(read_log(spark, table_path)).select(*ATHLETE_COLUMNS, *ARRIVAL_COLUMNS)
+    return read_folded(spark, table_path, _merged).select(*ATHLETE_COLUMNS, *ARRIVAL_COLUMNS)

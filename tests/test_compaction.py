@@ -89,3 +89,13 @@ def test_other_streams_read_the_same_after_compaction(spark, tmp_path):
         found.append([as_bag(medal_tally.read_medal_table(spark, f"{base}/medals").collect()),
                       as_bag(incremental_load.read_cleaned_table(spark, f"{base}/rows").collect())])
     assert found[0] == found[1] and all(found[0])
+
+
+def test_compacted_results_are_read_without_merging_them_again(spark, tmp_path):
+    rows, path = _athlete_rows(), str(tmp_path / "table")
+    changelog.write_batch(_batch(spark, rows[:40]), 0, path)
+    results_log.compact_results_log(spark, path)
+    plan = results_log.read_results(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    changelog.write_batch(_batch(spark, rows[40:]), 1, path)
+    assert as_bag(results_log.read_results(spark, path).collect()) == as_bag(_expected(rows))
