@@ -66,6 +66,18 @@ def test_similar_titles_against_brute_force(spark, monkeypatch, frequent, most):
         assert all(r.similarity >= 0.9 * s for r, s in zip(own, expected))
 
 
+def test_only_titles_with_very_many_sets_are_compared_with_all(spark):
+    skewed = [(2.0 ** -i, i) for i in range(20)]
+    equal = [(1.0, i) for i in range(20)]
+    titles = spark.createDataFrame([(1, 2.0, skewed), (2, 20.0, equal), (3, 0.0, [])],
+                                   "show_id long, size double, frequent array<struct<weight: double, feature: long>>")
+    sets = similarity._frequent_sets(titles).collect()
+    assert [r.key for r in sets if r.show_id == 2] == [None]
+    own = [r for r in sets if r.show_id == 1]
+    assert 20 < len(own) < 2 ** similarity.MOST_FREQUENT and all(r.key is not None and r.weight > 0 for r in own)
+    assert len({r.key for r in own}) == len(own) and not [r for r in sets if r.show_id == 3]
+
+
 def test_forecast_never_looks_ahead_and_beats_repeating(spark, sample_dirs):
     events = tables.athlete_events(spark, sample_dirs["sf0.01"].replace("sf0.01", "sf0.1"))
     found = forecast.medal_forecast(events)
