@@ -11,7 +11,8 @@ the number of credits and no pairs of people are built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.session import stored
@@ -77,21 +78,25 @@ def people_influence(docs: DataFrame, follow: float = 0.85, error: float = 4e-4)
     their y), which leaves people without partners at 1.  Chebyshev's iteration solves this in a third
     of the rounds that plain repetition takes.  Where no y is off its equation by more than ``error``, every
     y is right within that part of itself, so the loop stops there.
+
+    The credits stay cached by title, in order, so a round moves only what people pass on, not the credits,
+    as long as the people fit a broadcast.
     """
     people = stored(credits(docs), "credits")
     partners = people.groupBy("show_id").agg((F.count(F.lit(1)) - 1).alias("partners")).where("partners > 0")
-    linked = stored(people.join(partners, "show_id"), "linked-credits")
+    linked = (people.join(partners, "show_id").repartition("show_id").sortWithinPartitions("show_id")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    title = Window.partitionBy("show_id")
     links = linked.groupBy("name").agg(F.sum("partners").alias("links"))
     state = stored(links.select("name", "links", F.lit(0.0).alias("before"), F.lit(1.0).alias("y")), "influence")
 
     step = 1.0
     while True:
-        passed = linked.join(state.select("name", (F.col("y") / F.col("links")).alias("part")), "name")
-        of_title = passed.groupBy("show_id").agg(F.sum("part").alias("all"))
-        received = linked.join(of_title, "show_id").groupBy("name").agg(
-            F.sum("all").alias("all"), F.count(F.lit(1)).alias("times"))
+        passed = linked.select("show_id", "name").join(state.select("name", (F.col("y") / F.col("links")).alias("part")), "name")
         # A title hands a person what all in it pass on, without that person's own part.
-        target = 1 + follow * (F.col("all") - F.col("times") * F.col("y") / F.col("links"))
+        received = (passed.select("name", (F.sum("part").over(title) - F.col("part")).alias("part"))
+                    .groupBy("name").agg(F.sum("part").alias("received")))
+        target = 1 + follow * F.col("received")
         state = stored(state.join(received, "name").withColumn("target", target).select(
             "name", "links", F.col("y").alias("before"),
             (step * (F.col("target") - F.col("before")) + F.col("before")).alias("y"),
@@ -99,6 +104,7 @@ def people_influence(docs: DataFrame, follow: float = 0.85, error: float = 4e-4)
         if (state.agg(F.max("off")).first()[0] or 0.0) <= error:
             break
         step = 1 / (1 - follow ** 2 / 2) if step == 1.0 else 1 / (1 - follow ** 2 * step / 4)
+    linked.unpersist()
 
     found = stored(people.groupBy("name").agg(F.count(F.lit(1)).alias("titles"))
                    .join(state.select("name", "before"), "name", "left")

@@ -165,6 +165,20 @@ def test_influence_against_the_walk_over_all_pairs(spark):
     assert sum(r.influence for r in rows) == pytest.approx(1)
 
 
+def test_rounds_of_influence_leave_the_credits_in_place(spark, monkeypatch):
+    plans, stored = [], people.stored
+
+    def watched(df, purpose):
+        if purpose == "influence":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(people, "stored", watched)
+    assert people.people_influence(_titles(spark, [(["A"], ["B", "C"]), (["B"], ["D"])] * 1000)).count() == 4
+    rounds = plans[1:-1]
+    assert rounds and all("hashpartitioning(show_id" not in p.split("InMemoryRelation")[0] for p in rounds)
+
+
 def test_people_of_no_titles_and_of_titles_with_one_name(spark):
     none = _titles(spark, [(None, None)])
     assert people.people_influence(none).isEmpty() and people.credit_name_variants(none).isEmpty()
